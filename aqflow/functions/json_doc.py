@@ -21,7 +21,7 @@ Everything stays in Catalyst expressions: no Python runs per record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON white space: space, tab, line feed, carriage return.
@@ -40,20 +40,18 @@ def _relaxed(text: Column) -> Column:
     return F.regexp_replace(text, _NONFINITE_LITERAL, _NONFINITE_REPLACEMENT)
 
 
-def json_value(text: Column) -> Column:
-    """The single JSON value held by `text`, as a VARIANT; null if there is none.
-
-    Null when `text` is null, empty, not JSON, followed by anything but white
-    space, or more than one value.
-    """
+def _wrapped(text: Column) -> Column:
     strict = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     relaxed = F.try_parse_json(F.concat(F.lit("["), _relaxed(text), F.lit("]")))
-    wrapped = F.coalesce(strict, relaxed)
-    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.coalesce(strict, relaxed)
+
+
+def _is_single(text: Column, wrapped: Column) -> Column:
+    single = wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
     no_stray_closer = (F.instr(text, "]") == 0) | F.try_parse_json(
         F.concat(F.lit('{"k":'), _relaxed(text), F.lit("}"))
     ).isNotNull()
-    return F.when(single & no_stray_closer, F.variant_get(wrapped, "$[0]", "variant"))
+    return single & no_stray_closer
 
 
 def starts_object(text: Column) -> Column:
@@ -61,14 +59,39 @@ def starts_object(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(JSON_WHITESPACE)), 1, 1) == F.lit("{")
 
 
+def json_value(text: Column) -> Column:
+    """The single JSON value held by `text`, wrapped in a one-element array.
+
+    Null when `text` is null, empty, not JSON, followed by anything but white
+    space, or more than one value. The value stays inside the parsed array (so it
+    is not copied); read it with `member`, whose paths step into element 0. As one
+    expression the parse may run twice per row; `with_json_object` splits it over
+    two projections.
+    """
+    wrapped = _wrapped(text)
+    return F.when(_is_single(text, wrapped), wrapped)
+
+
 def json_object(text: Column) -> Column:
-    """The JSON object held by `text`, as a VARIANT; null for anything else."""
+    """The JSON object held by `text` (wrapped, see `json_value`); else null."""
     return F.when(starts_object(text), json_value(text))
 
 
+def with_json_object(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add `out_col`: the JSON object held by column `text_col` (see `json_value`).
+
+    The text is parsed once, in its own projection, and the checks read the
+    parsed value.
+    """
+    text = F.col(text_col)
+    parsed = df.select("*", F.when(starts_object(text), _wrapped(text)).alias("_wrapped"))
+    wrapped = F.col("_wrapped")
+    return parsed.select(*df.columns, F.when(_is_single(text, wrapped), wrapped).alias(out_col))
+
+
 def member_path(*keys: str) -> str:
-    """A Variant path naming nested object members, safe for dotted keys."""
-    return "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)
+    """The Variant path of nested members of a wrapped document (see `json_value`)."""
+    return "$[0]" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)
 
 
 def member(doc: Column, *keys: str) -> Column:
@@ -76,21 +99,18 @@ def member(doc: Column, *keys: str) -> Column:
     return F.variant_get(doc, member_path(*keys), "variant")
 
 
-def kind(value: Column) -> Column:
-    """Classify a VARIANT as absent, null, string, integer, number or other.
+def kind_of(schema: Column, value: Column) -> Column:
+    """Classify a VARIANT from its `schema_of_variant` text.
 
-    `integer` means a JSON number written without fraction or exponent; `number`
-    covers every other finite or non-finite number.
+    One of: absent (no such key), null, string, integer (a JSON number written
+    without fraction or exponent), number (any other finite number), nonfinite
+    (a bare NaN or infinity), other (boolean, array, object).
     """
-    schema = F.schema_of_variant(value)
-    is_mark = (schema == "STRING") & F.variant_get(value, "$", "string").startswith(
-        NONFINITE_MARK
-    )
+    marked = F.try_variant_get(value, "$", "string").startswith(NONFINITE_MARK)
     return (
-        F.when(value.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(value), F.lit("null"))
-        .when(is_mark, F.lit("number"))
-        .when(schema == "STRING", F.lit("string"))
+        F.when(schema.isNull(), F.lit("absent"))
+        .when(schema == "VOID", F.lit("null"))
+        .when(schema == "STRING", F.when(marked, F.lit("nonfinite")).otherwise(F.lit("string")))
         .when(schema.isin(*_INTEGRAL_KINDS), F.lit("integer"))
         .when(
             (schema == "DOUBLE") | (schema == "FLOAT") | schema.startswith("DECIMAL"),
@@ -100,10 +120,21 @@ def kind(value: Column) -> Column:
     )
 
 
-def as_double(value: Column) -> Column:
-    """A JSON number as a 64-bit float, non-finite literals included."""
-    marked = F.substring(F.try_variant_get(value, "$", "string"), 2, 16)
-    return F.coalesce(F.try_variant_get(value, "$", "double"), marked.cast("double"))
+def kind(value: Column) -> Column:
+    """`kind_of` for a VARIANT (computes its schema text on the spot)."""
+    return kind_of(F.schema_of_variant(value), value)
+
+
+def as_double(value: Column, value_kind: Column | None = None) -> Column:
+    """A JSON number as a 64-bit float, non-finite literals included.
+
+    Given the value's kind, only the matching conversion runs.
+    """
+    plain = F.try_variant_get(value, "$", "double")
+    nonfinite = F.substring(F.try_variant_get(value, "$", "string"), 2, 16).try_cast("double")
+    if value_kind is None:
+        return F.coalesce(plain, F.when(kind(value) == "nonfinite", nonfinite))
+    return F.when(value_kind == "nonfinite", nonfinite).otherwise(plain)
 
 
 def as_string(value: Column) -> Column:

@@ -41,17 +41,17 @@ from aqflow.schemas import (
 # Expected JSON kind of each field's value (see json_doc.kind).
 _EXPECTED_KINDS = {
     **{f: ("string",) for f in STRING_FIELDS},
-    **{f: ("integer", "number") for f in NUMBER_FIELDS},
+    **{f: ("integer", "number", "nonfinite") for f in NUMBER_FIELDS},
     **{f: ("integer",) for f in INTEGER_FIELDS},
 }
 
 
-def _value_of(field: str, value: Column) -> Column:
+def _value_of(field: str, value: Column, value_kind: Column) -> Column:
     if field in STRING_FIELDS:
         return json_doc.as_string(value)
     if field in INTEGER_FIELDS:
         return json_doc.as_int(value)
-    return json_doc.as_double(value)
+    return json_doc.as_double(value, value_kind)
 
 
 def _first_reason(checks: list[tuple[str, Column]]) -> Column:
@@ -68,54 +68,70 @@ def decode_readings(records: DataFrame, value_col: str = "msg_value") -> DataFra
     unescaped and otherwise unchanged, numbers as 64-bit floats (NaN and infinities
     kept), aqi as an integer, date zero-padded and time copied unchecked. They are
     only meaningful when `reason` is null, ``null_value`` or ``too_long``.
+
+    The message is parsed once. The decoded columns come out of a one-row
+    generator: Catalyst pushes filters through projections by substituting their
+    expressions, which here would re-parse the message once per reference, but it
+    never pushes a filter on generator output below the generator.
     """
-    text = F.col(value_col)
-    doc = json_doc.json_object(text)
-    step1 = records.withColumn("_doc", doc)
-    members = {
-        f: json_doc.member(F.col("_doc"), WIRE_KEY_OF.get(f, f)) for f in READING_FIELDS
-    }
-    step2 = step1.select("*", *[m.alias(f"_m_{f}") for f, m in members.items()])
-    kinds = {f: json_doc.kind(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in READING_FIELDS}
-    step3 = step2.select("*", *kinds.values())
+    parsed = json_doc.with_json_object(records, value_col, "_doc")
+    members = parsed.select(
+        "*",
+        *[
+            json_doc.member(F.col("_doc"), WIRE_KEY_OF.get(f, f)).alias(f"_m_{f}")
+            for f in READING_FIELDS
+        ],
+    )
+    schemas = members.select(
+        "*", *[F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_t_{f}") for f in READING_FIELDS]
+    )
+    typed = schemas.select(
+        "*",
+        *[
+            json_doc.kind_of(F.col(f"_t_{f}"), F.col(f"_m_{f}")).alias(f"_k_{f}")
+            for f in READING_FIELDS
+        ],
+    )
 
     def k(f: str) -> Column:
         return F.col(f"_k_{f}")
 
-    values = []
-    for f in READING_FIELDS:
-        raw = _value_of(f, F.col(f"_m_{f}"))
-        usable = k(f).isin(*_EXPECTED_KINDS[f])
-        if f == "date":
-            raw = normalize_date(raw)
-        values.append(F.when(usable, raw).alias(f))
-    step4 = step3.select("*", *values)
+    def value(f: str) -> Column:
+        return F.when(k(f).isin(*_EXPECTED_KINDS[f]), _value_of(f, F.col(f"_m_{f}"), k(f)))
+
+    with_values = typed.select(
+        "*", *[value(f).alias(f"_v_{f}") for f in READING_FIELDS if f != "date"],
+        normalize_date(value("date")).alias("_v_date"),
+    )
+
+    def v(f: str) -> Column:
+        return F.col(f"_v_{f}")
 
     missing = F.lit(False)
     bad_type = F.lit(False)
     any_null = F.lit(False)
     for f in READING_FIELDS:
         missing = missing | (k(f) == "absent")
-        known = k(f).isin("absent", "null", *_EXPECTED_KINDS[f])
-        out_of_range = (k(f) == "integer") & F.col(f).isNull() if f in INTEGER_FIELDS else F.lit(False)
-        bad_type = bad_type | ~known | out_of_range
+        bad_type = bad_type | ~k(f).isin("absent", "null", *_EXPECTED_KINDS[f])
+        if f in INTEGER_FIELDS:
+            bad_type = bad_type | ((k(f) == "integer") & v(f).isNull())
         any_null = any_null | (k(f) == "null")
     too_long = F.lit(False)
     for f in STRING_FIELDS:
-        too_long = too_long | (F.char_length(F.col(f)) > MAX_TEXT_LENGTH)
+        too_long = too_long | (F.char_length(v(f)) > MAX_TEXT_LENGTH)
 
     reason = _first_reason(
         [
             ("malformed_json", F.col("_doc").isNull()),
             ("missing_key", missing),
             ("bad_type", bad_type),
-            ("bad_date", F.col("date").isNull()),
+            ("bad_date", v("date").isNull()),
             ("null_value", any_null),
             ("too_long", too_long),
         ]
     )
-    keep = [c for c in records.columns]
-    return step4.select(*keep, reason.alias("reason"), *READING_FIELDS)
+    decoded = F.struct(reason.alias("reason"), *[v(f).alias(f) for f in READING_FIELDS])
+    return with_values.select(*records.columns, F.inline_outer(F.array(decoded)))
 
 
 def readings_quarantine(decoded: DataFrame) -> DataFrame:
