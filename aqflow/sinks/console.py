@@ -7,18 +7,17 @@ executors share the driver's console.
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame
 
 
-def _print_partition(rows) -> None:
-    out = sys.stdout
-    for row in rows:
-        out.write(f"{row[0]}\n")
-    out.flush()
-
-
 def print_values(df: DataFrame, column: str = "value") -> None:
     """Print every row's `column` on the console."""
-    df.select(column).foreachPartition(_print_partition)
+
+    def print_partition(rows) -> None:
+        import sys
+
+        for row in rows:
+            sys.stdout.write(f"{row[0]}\n")
+        sys.stdout.flush()
+
+    df.select(column).foreachPartition(print_partition)
