@@ -89,12 +89,24 @@ def with_json_object(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     return parsed.select(*df.columns, F.when(_is_single(text, wrapped), wrapped).alias(out_col))
 
 
-def member_path(*keys: str) -> str:
-    """The Variant path of nested members of a wrapped document (see `json_value`)."""
-    return "$[0]" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)
+def object_keys(text: Column) -> Column:
+    """The top-level keys of the JSON object in `text`, in text order.
+
+    Meant for texts already known to hold one object (see `json_object`).
+    """
+    return F.json_object_keys(_relaxed(text))
+
+
+def member_path(*keys: str | int) -> str:
+    """The Variant path of nested members of a wrapped document (see `json_value`).
+
+    Text keys name object members, integers array elements.
+    """
+    steps = [f"[{k}]" if isinstance(k, int) else "['" + k.replace("'", "\\'") + "']" for k in keys]
+    return "$[0]" + "".join(steps)
 
 
-def member(doc: Column, *keys: str) -> Column:
+def member(doc: Column, *keys: str | int) -> Column:
     """The VARIANT under `keys` in `doc`; SQL null when a key is absent."""
     return F.variant_get(doc, member_path(*keys), "variant")
 

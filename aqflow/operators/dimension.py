@@ -1,0 +1,42 @@
+"""Joining facts to the location dimension without letting a hot key stall a task.
+
+One location can own a large share of the requests. When the dimension is small
+enough, it is broadcast after its size has been measured (a bounded count), and
+the facts never shuffle. Beyond that bound the join shuffles on the key with a
+salt: each fact row takes one of `salt_buckets` salts derived from a hash of its
+own id, and each dimension row is repeated once per salt, so the rows of a hot key
+spread over `salt_buckets` tasks instead of one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are broadcast.
+MAX_BROADCAST_ROWS = 2_000_000
+# Salts per key for the shuffled join.
+SALT_BUCKETS = 32
+
+
+def join_dimension(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    fact_id: str | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Join `facts` to `dim` on `key` (`how`: inner or left).
+
+    `fact_id` names a column that identifies fact rows (used to salt); without it
+    the whole row is hashed.
+    """
+    rows = dim.limit(max_broadcast_rows + 1).count()
+    if rows <= max_broadcast_rows:
+        return facts.join(F.broadcast(dim), on=key, how=how)
+    hashed = F.xxhash64(F.col(fact_id)) if fact_id else F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted_facts = facts.withColumn("_salt", F.pmod(hashed, F.lit(salt_buckets)))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_facts.join(salted_dim, on=[key, "_salt"], how=how).drop("_salt")
