@@ -82,3 +82,70 @@ def decode(text):
     if any(len(vals[f]) > 255 for f in STRINGS):
         return "too_long", vals
     return None, vals
+
+
+COMPONENTS = (("co", "carbon_monoxide"), ("no", "nitrogen_monoxide"), ("no2", "nitrogen_dioxide"),
+              ("o3", "ozone"), ("so2", "sulphur_dioxide"), ("pm2_5", "fine_particles2_5"),
+              ("pm10", "coarse_particles10"), ("nh3", "ammonia"))
+
+
+def flatten(body, known: bool):
+    """(reason, reading fields or None) for one lookup response."""
+    if not known:
+        return "unknown_location", None
+    try:
+        obj = loads_one(body)
+    except ValueError:
+        return "bad_body", None
+    coord = obj.get("coord") if isinstance(obj, dict) else None
+    if not isinstance(coord, dict) or not all(_is_number(coord.get(k)) for k in ("lat", "lon")):
+        return "bad_body", None
+    items = obj.get("list")
+    if not isinstance(items, list) or not items:
+        return "empty_list", None
+    first = items[0]
+    main = first.get("main") if isinstance(first, dict) else None
+    aqi = main.get("aqi") if isinstance(main, dict) else None
+    comps = first.get("components") if isinstance(first, dict) else None
+    if not (_is_int(aqi) and -(2**31) <= aqi < 2**31) or not isinstance(comps, dict):
+        return "missing_field", None
+    out = {"lat": float(coord["lat"]), "lon": float(coord["lon"]), "aqi": aqi}
+    for key, field in COMPONENTS:
+        if key not in comps or not (comps[key] is None or _is_number(comps[key])):
+            return "missing_field", None
+        out[field] = None if comps[key] is None else float(comps[key])
+    return None, out
+
+
+LOCATION_KEYS = ("station_id", "name", "lat", "lon", "country")
+
+
+def location_row(text):
+    """The accepted location values of one offered JSON row, or None if refused."""
+    try:
+        obj = loads_one(text)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict) or any(k not in LOCATION_KEYS for k in obj):
+        return None
+    sid = obj.get("station_id")
+    if not (_is_int(sid) and -(2**63) <= sid < 2**63):
+        return None
+    for k in ("name", "country"):
+        if obj.get(k) is not None and not isinstance(obj[k], str):
+            return None
+    for k in ("lat", "lon"):
+        if obj.get(k) is not None and not _is_number(obj[k]):
+            return None
+    vals = {k: obj.get(k) for k in LOCATION_KEYS}
+    for k in ("lat", "lon"):
+        if vals[k] is not None:
+            vals[k] = float(vals[k])
+    return vals
+
+
+def same(a, b) -> bool:
+    """Equality that treats two NaNs as equal."""
+    if isinstance(a, float) and isinstance(b, float) and a != a and b != b:
+        return True
+    return a == b
