@@ -28,6 +28,11 @@ from aqflow.sources.recorded import read_table
 READINGS_TOPIC = "openWeather_pollution_data"
 ALERTS_TOPIC = "high_pollution_data"
 
+# Reference SQL of the alerts-topic filter (tables as views under their names).
+DROP_NULL_MESSAGES_SQL = (
+    "SELECT msg_offset, msg_value AS value FROM alert_messages WHERE msg_value IS NOT NULL"
+)
+
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
     apply_json_settings(spark)

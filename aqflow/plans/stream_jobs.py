@@ -25,6 +25,11 @@ from aqflow.sources.topics import TopicSource, read_topic_stream
 from aqflow.streaming.monitor import start_alert_monitor
 from aqflow.streaming.store_and_alert import StoreAndAlertOutputs, start_store_and_alert
 
+# Reference SQL of what the sources and the monitor hand on (tables as views).
+READINGS_SOURCE_SQL = "SELECT msg_offset, published_at, msg_value AS value FROM reading_messages"
+ALERTS_SOURCE_SQL = "SELECT msg_offset, published_at, msg_value AS value FROM alert_messages"
+ALERT_MONITOR_SQL = "SELECT msg_value AS value FROM alert_messages WHERE msg_value IS NOT NULL"
+
 
 def recorded_topic(folder: str, table: str, topic: str) -> TopicSource:
     """A recorded topic table as a topic source."""
@@ -239,3 +244,36 @@ def alert_monitor_restart(spark: SparkSession, folder: str) -> DataFrame:
     run = _run_monitor(spark, folder, fault_batches=1)
     shown = spark.read.parquet(f"{run}/shown").select("msg_offset", "value")
     return shown.dropDuplicates(["msg_offset"])
+
+
+def alerts_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages the store-and-alert job published to the alerts topic.
+
+    The run fails once right after publishing and restarts, so the topic shows
+    at-least-once delivery: every alert is there, each as one unkeyed message.
+    """
+    run = run_store_and_alert(spark, folder, fault=FailOnce((("alerts", 0),)), console=False)
+    records = spark.read.schema(TOPIC_RECORD).parquet(run.outputs.alerts.folder)
+    return records.select(F.col("msg_value").alias("value"))
+
+
+def console_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """What the jobs print on the console: the alerts raised by the readings
+    topic and every non-empty alerts-topic message, one line each.
+    """
+    from aqflow.sinks.console import print_values
+
+    apply_json_settings(spark)
+    from aqflow.operators import alerts as alert_ops
+    from aqflow.operators import readings as reading_ops
+
+    raised = alert_ops.alert_payload(
+        reading_ops.parse_readings(reading_ops.decode_readings(read_table(spark, folder, "reading_messages")))
+    ).select("value")
+    monitored = alert_ops.drop_null_messages(read_table(spark, folder, "alert_messages")).select("value")
+    run = new_run_folder(spark, "console")
+    printed = raised.unionByName(monitored)
+    printed.write.parquet(f"{run}/printed")
+    lines = spark.read.parquet(f"{run}/printed")
+    print_values(lines)
+    return lines
