@@ -46,9 +46,12 @@ def _load_folder(path: str, load: str) -> str:
 def create_readings_folder(
     spark: SparkSession, path: str, initial: DataFrame | None = None, load: str = "initial"
 ) -> None:
-    """Create the readings table at `path`, empty or holding `initial` as one load."""
+    """Create the readings table at `path`, empty or holding `initial` as one load.
+
+    Fails if that load already exists; an existing table is never replaced.
+    """
     rows = initial if initial is not None else spark.createDataFrame([], STORED_READING)
-    rows.select(*READING_FIELDS).write.mode("overwrite").parquet(_load_folder(path, load))
+    rows.select(*READING_FIELDS).write.mode("errorifexists").parquet(_load_folder(path, load))
 
 
 def read_table_loads(spark: SparkSession, path: str) -> DataFrame:
