@@ -71,7 +71,7 @@ def decode_readings(records: DataFrame, value_col: str = "msg_value") -> DataFra
 
     The message is parsed once. The decoded columns come out of a one-row
     generator: Catalyst pushes filters through projections by substituting their
-    expressions, which here would re-parse the message once per reference, but it
+    expressions, which here would re-parse the message once per use, but it
     never pushes a filter on generator output below the generator.
     """
     parsed = json_doc.with_json_object(records, value_col, "_doc")

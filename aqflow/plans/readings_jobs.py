@@ -25,10 +25,11 @@ from aqflow.sinks import readings_table
 from aqflow.sinks.files import read_line_batches
 from aqflow.sources.recorded import read_table
 
+# Topic names shared with the producers and consumers of the service.
 READINGS_TOPIC = "openWeather_pollution_data"
 ALERTS_TOPIC = "high_pollution_data"
 
-# Reference SQL of the alerts-topic filter (tables as views under their names).
+# SQL stating the alerts-topic filter's result (tables as views under their names).
 DROP_NULL_MESSAGES_SQL = (
     "SELECT msg_offset, msg_value AS value FROM alert_messages WHERE msg_value IS NOT NULL"
 )

@@ -25,7 +25,7 @@ from aqflow.sources.topics import TopicSource, read_topic_stream
 from aqflow.streaming.monitor import start_alert_monitor
 from aqflow.streaming.store_and_alert import StoreAndAlertOutputs, start_store_and_alert
 
-# Reference SQL of what the sources and the monitor hand on (tables as views).
+# SQL stating what the sources and the monitor hand on (tables as views).
 READINGS_SOURCE_SQL = "SELECT msg_offset, published_at, msg_value AS value FROM reading_messages"
 ALERTS_SOURCE_SQL = "SELECT msg_offset, published_at, msg_value AS value FROM alert_messages"
 ALERT_MONITOR_SQL = "SELECT msg_value AS value FROM alert_messages WHERE msg_value IS NOT NULL"

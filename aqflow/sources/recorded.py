@@ -33,10 +33,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
-    """Streaming read of one recorded table, every row once, from the start.
+    """Streaming read of one recorded table (a single Parquet file), from the start.
 
-    The table may be a single file or a folder of files; new files appearing under
-    the same name are picked up by later micro-batches.
+    Streams the folder with a file-name filter, since Spark's file stream source
+    reads folders; a table kept as a folder of files can be streamed directly with
+    `aqflow.sources.topics.read_topic_stream`.
     """
     return (
         spark.readStream.schema(SCHEMAS[name])

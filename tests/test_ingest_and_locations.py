@@ -110,10 +110,10 @@ def test_ensure_table_twice_changes_nothing(spark, data_dir, scratch):
 def test_location_rows_match_brute_force(spark, data_dir):
     apply_json_settings(spark)
     feed = spark.read.schema(LOCATION_FEED).parquet(str(data_dir / "odd" / "station_rows.parquet"))
-    judged = {r.feed_id: r for r in locations.decode_location_rows(feed).collect()}
+    checked = {r.feed_id: r for r in locations.decode_location_rows(feed).collect()}
     for r in feed.collect():
         want = brute.location_row(r.row_json)
-        got = judged[r.feed_id]
+        got = checked[r.feed_id]
         assert got.accepted == (want is not None), r.row_json
         if want:
             for k, v in want.items():
