@@ -111,6 +111,16 @@ def member(doc: Column, *keys: str | int) -> Column:
     return F.variant_get(doc, member_path(*keys), "variant")
 
 
+def members(doc: Column, keys: tuple[str, ...]) -> Column:
+    """The top-level members `keys` of a wrapped document, as a struct of VARIANTs.
+
+    One pass over the object reads them all. A member is SQL null when its key is
+    absent and a VARIANT null when the JSON value is null.
+    """
+    fields = ", ".join("`" + k.replace("`", "``") + "`: variant" for k in keys)
+    return F.try_variant_get(doc, "$[0]", f"struct<{fields}>")
+
+
 def kind_of(schema: Column, value: Column) -> Column:
     """Classify a VARIANT from its `schema_of_variant` text.
 

@@ -36,6 +36,7 @@ from aqflow.schemas import (
     READING_FIELDS,
     STRING_FIELDS,
     WIRE_KEY_OF,
+    WIRE_KEYS,
 )
 
 # Expected JSON kind of each field's value (see json_doc.kind).
@@ -75,12 +76,10 @@ def decode_readings(records: DataFrame, value_col: str = "msg_value") -> DataFra
     never pushes a filter on generator output below the generator.
     """
     parsed = json_doc.with_json_object(records, value_col, "_doc")
-    members = parsed.select(
+    fields = parsed.select("*", json_doc.members(F.col("_doc"), WIRE_KEYS).alias("_fields"))
+    members = fields.select(
         "*",
-        *[
-            json_doc.member(F.col("_doc"), WIRE_KEY_OF.get(f, f)).alias(f"_m_{f}")
-            for f in READING_FIELDS
-        ],
+        *[F.col("_fields").getField(WIRE_KEY_OF.get(f, f)).alias(f"_m_{f}") for f in READING_FIELDS],
     )
     schemas = members.select(
         "*", *[F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_t_{f}") for f in READING_FIELDS]
