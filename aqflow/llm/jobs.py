@@ -9,11 +9,23 @@ from pyspark.sql import functions as F
 
 from aqflow.llm.chat_format import format_chats, loss_text, read_turns, text_part
 from aqflow.llm.decontaminate import contamination
+from aqflow.llm.html_text import main_texts
 from aqflow.llm.jaccard_join import near_duplicate_groups
+from aqflow.llm.source_mix import mix_sources, repetition_rates
 from aqflow.llm.token_counts import count_tokens
 from aqflow.llm.topk_search import quantized, top_inner_products
+from aqflow.llm.toxicity import score_toxicity, train_toxicity
+from aqflow.llm.url_filters import judge_urls, page_links
 
 CONTEXT_TOKENS = 2048
+MIX_SEED = 17
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,6 +60,11 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without its site's template."""
+    return main_texts(_table(spark, folder, "pages"))
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, and which exceed the context of a model."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -71,3 +88,35 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the crawl may use each page, by its URL or by an alias of it."""
+    pages = _table(spark, folder, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(pages, page_links(pages), rules)
+
+
+def tempered_mix(docs: DataFrame) -> DataFrame:
+    """The documents at about their number of characters, sources weighted by its square root."""
+    size = F.coalesce(F.length("text"), F.lit(0)) + 1
+    return mix_sources(docs, repetition_rates(docs, weight=F.sqrt("n_size"), size=size), MIX_SEED)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, mixed so that large sources do not drown small ones."""
+    return tempered_mix(_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; a fifth of the ids is kept out of training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+        "toxicity.offending",
+    )
