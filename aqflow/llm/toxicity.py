@@ -85,7 +85,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     names = [r["feature"] for r in best.orderBy(F.desc("telling"), "feature").limit(FEATURES).select("feature").collect()]
     number = {name: i for i, name in enumerate(names)}
     bags = rows.mapInPandas(lambda frames: _bags(frames, number), "toxic int, sentence array<int>, feature array<int>")
-    weights, bias = _fit(bags.toPandas(), len(names))
+    weights, bias = _fit(bags.toArrow().to_pandas(), len(names))
     return ToxicityModel({name: float(w) for name, w in zip(names, weights) if w}, bias)
 
 
