@@ -136,7 +136,7 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
         .orderBy(F.desc("n"), "shingle")
         .limit(FREQUENT_TABLE)
     )
-    return np.sort(counts.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    return np.sort(counts.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
 
 
 def _short_texts_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,11 +193,10 @@ def _bit_filter(shared: DataFrame) -> np.ndarray:
     while size > 1 << 16 and size >= 32 * n:
         size //= 2
     place = F.col("signature").bitwiseAND(F.lit(size - 1))
-    words = shared.groupBy(F.shiftright(place, 5).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(signature & 31 as int))")).alias("bits")
-    ).toPandas()
+    bit = F.expr("shiftleft(1L, cast(signature & 31 as int))")
+    words = shared.groupBy(F.shiftright(place, 5).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(size // 32, np.uint32)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
     return bits
 
 
