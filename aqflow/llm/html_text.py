@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,18 +160,20 @@ def site_templates(pages: DataFrame) -> DataFrame:
     Pages with the same html count once, so copies of a page don't make it a template.
     """
 
-    def parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             out = []
-            for site, html in zip(frame["host"], frame["html"]):
+            for site, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
                 page = _Page(html)
                 whole = int.from_bytes(page.elements[-1].hash.digest(), "little", signed=True)
                 out.append((site, whole, None))
                 out += {(site, whole, value) for _, value in page.template_parts()}
-            yield pd.DataFrame(out, columns=["host", "page", "part"]).astype({"part": "Int64"})
+            columns = zip(*out) if out else ((), (), ())
+            kinds = (pa.string(), pa.int64(), pa.int64())
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["host", "page", "part"])
 
     found = pages.where("html is not null").select(host(F.col("url")).alias("host"), "html")
-    found = found.mapInPandas(parts, "host string, page long, part long")
+    found = found.mapInArrow(parts, "host string, page long, part long")
     counts = found.groupBy("host", "part").agg(F.count_distinct("page").alias("n")).checkpoint()
     sizes = counts.where("part is null").select("host", F.col("n").alias("pages"))
     often = F.greatest(F.lit(LEAST_PAGES), F.col("pages") * LEAST_SHARE)
@@ -190,13 +192,14 @@ def main_texts(pages: DataFrame) -> DataFrame:
     templates = counted(site_templates(pages), _TEMPLATES).withColumnRenamed("host", "_host")
     rows = pages.select("page_id", "url", "html").join(templates, host(F.col("url")) == F.col("_host"), "left")
 
-    def texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            text = [
-                _Page(html).text(set() if template is None else set(template)) if html else ""
-                for html, template in zip(frame["html"], frame["template"])
-            ]
-            yield frame[["page_id", "url"]].assign(text=text, n_chars=[len(t) for t in text])
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch["html"].to_pylist(), batch["template"].to_pylist())
+            text = [_Page(html).text(set(template or ())) if html else "" for html, template in rows]
+            n_chars = pa.array([len(t) for t in text], pa.int64())
+            columns = [batch["page_id"], batch["url"], pa.array(text, pa.string()), n_chars]
+            yield pa.record_batch(columns, names=["page_id", "url", "text", "n_chars"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.select("page_id", "url", "html", "template").mapInPandas(texts, f"page_id {kind}, url string, text string, n_chars long")
+    layout = f"page_id {kind}, url string, text string, n_chars long"
+    return rows.select("page_id", "url", "html", "template").mapInArrow(texts, layout)

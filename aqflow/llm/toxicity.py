@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     rows = rows.checkpoint()
-    counts = rows.mapInPandas(_count_features, "feature string, toxic long, n long").groupBy("feature").agg(
+    counts = rows.mapInArrow(_count_features, "feature string, toxic long, n long").groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum("n").alias("n")
     )
     totals = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -89,17 +90,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     return ToxicityModel({name: float(w) for name, w in zip(names, weights) if w}, bias)
 
 
-def _count_features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents, and how many toxic ones, have each feature."""
+    for batch in batches:
         toxic, n = Counter(), Counter()
-        for text, label in zip(frame["text"], frame["toxic"]):
+        for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             own = {f for word in set(_WORD.findall(text.lower())) for f in features(word)}
             n.update(own)
             if label:
                 toxic.update(own)
-        yield pd.DataFrame({"feature": list(toxic), "toxic": list(toxic.values()), "n": [n[f] for f in toxic]})
-        rest = [f for f in n if f not in toxic]
-        yield pd.DataFrame({"feature": rest, "toxic": 0, "n": [n[f] for f in rest]})
+        columns = [pa.array(n, pa.string()), pa.array([toxic[f] for f in n], pa.int64()), pa.array(n.values(), pa.int64())]
+        yield pa.record_batch(columns, names=["feature", "toxic", "n"])
 
 
 def _bags(frames: Iterator[pd.DataFrame], number: dict[str, int]) -> Iterator[pd.DataFrame]:
