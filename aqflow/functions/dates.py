@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A 4-digit year, a month and a day of one or two digits, joined by hyphens.
-_DATE_SHAPE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_DATE_SHAPE = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 _SECONDS_PER_DAY = 86400
 

@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 # JSON white space: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
 
-# A bare non-finite literal standing where a JSON value may stand.
-_NONFINITE_LITERAL = r"(?<=[\[:,])([ \t\n\r]*)(NaN|Infinity|-Infinity)(?=[ \t\n\r]*[,\]}])"
-# Non-finite literals are rewritten to strings that start with this character.
-NONFINITE_MARK = "\u0000"
-_NONFINITE_REPLACEMENT = r'$1"\\u0000$2"'
+# A bare non-finite literal standing where a JSON value may stand, and not inside a
+# string: only whole strings follow it.
+_NONFINITE_LITERAL = r"(?<=[\[:,])([ \t\n\r]*)(NaN|Infinity|-Infinity)(?=[ \t\n\r]*[,\]}](?:[^\"]++|\"(?:[^\"\\]++|\\.)*+\")*+\z)"
+# Non-finite literals are rewritten to strings that start with this mark.
+NONFINITE_MARK = "\u0000non-finite number\u0000"
+_NONFINITE_REPLACEMENT = r'$1"\\u0000non-finite number\\u0000$2"'
 
 _INTEGRAL_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -153,7 +154,7 @@ def as_double(value: Column, value_kind: Column | None = None) -> Column:
     Given the value's kind, only the matching conversion runs.
     """
     plain = F.try_variant_get(value, "$", "double")
-    nonfinite = F.substring(F.try_variant_get(value, "$", "string"), 2, 16).try_cast("double")
+    nonfinite = F.substring(F.try_variant_get(value, "$", "string"), len(NONFINITE_MARK) + 1, 16).try_cast("double")
     if value_kind is None:
         return F.coalesce(plain, F.when(kind(value) == "nonfinite", nonfinite))
     return F.when(value_kind == "nonfinite", nonfinite).otherwise(plain)

@@ -204,27 +204,11 @@ def _run_monitor(spark: SparkSession, folder: str, fault_batches: int = 0) -> st
     run = new_run_folder(spark, "alert-monitor")
     checkpoint = f"{run}/checkpoint"
     source = recorded_topic(folder, "alert_messages", ALERTS_TOPIC)
-    failures = {"left": fault_batches}
+    fault = FailOnce(tuple(("shown", batch_id) for batch_id in range(fault_batches)))
 
     def start():
         records = read_topic_stream(spark, source, checkpoint, start="earliest")
-        if failures["left"] > 0:
-            failures["left"] -= 1
-
-            def fail_after_show(batch, batch_id):
-                from aqflow.operators.alerts import drop_null_messages
-                from aqflow.sinks.files import write_batch_parquet
-
-                write_batch_parquet(drop_null_messages(batch), f"{run}/shown", batch_id)
-                raise InjectedFailure(f"monitor stopped after batch {batch_id}")
-
-            return (
-                records.writeStream.foreachBatch(fail_after_show)
-                .option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True)
-                .start()
-            )
-        return start_alert_monitor(records, checkpoint, shown=f"{run}/shown", available_now=True)
+        return start_alert_monitor(records, checkpoint, shown=f"{run}/shown", available_now=True, fault=fault)
 
     run_until_done(start)
     return run

@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aqflow.functions.encoding import reading_message
 from aqflow.operators.responses import decode_responses, ingest_readings, response_quarantine
 from aqflow.sinks.console import print_values
-from aqflow.sinks.files import write_batch_parquet
+from aqflow.sinks.files import batch_folder, write_batch_parquet
 from aqflow.sinks.topics import TopicTarget
 
 
@@ -128,10 +129,16 @@ def start_live_ingest(
         )
         responses = lookup(requests)
         if out.responses:
-            # Keep the answers before using them: a retried task would ask again
-            # and could get a different reading.
-            write_batch_parquet(responses, out.responses, batch_id)
-            responses = ticks.sparkSession.read.parquet(f"{out.responses}/batch_id={batch_id}")
+            # Keep the answers before using them: a retried task or a replayed batch
+            # would ask again and could get a different reading.
+            saved = batch_folder(ticks.sparkSession, out.responses, batch_id)
+            try:
+                responses = ticks.sparkSession.read.parquet(saved)
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                    raise
+                write_batch_parquet(responses, out.responses, batch_id)
+                responses = ticks.sparkSession.read.parquet(saved)
         process_responses(responses, locations, batch_id, out)
 
     return (

@@ -8,6 +8,8 @@ moves no other consumer and resumes after the last message it showed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,19 +25,26 @@ def start_alert_monitor(
     console: bool = True,
     available_now: bool = False,
     interval: str = "1 second",
+    fault: Callable[[str, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the monitor over a stream of alerts-topic records.
 
     Every shown message is printed on the console (untruncated) and, when `shown`
-    names a folder, also kept there with its offset.
+    names a folder, also kept there with its offset. `fault`, when set, is called with
+    "shown" and the batch id after each batch (used to test recovery).
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        kept = drop_null_messages(batch)
-        if shown:
-            write_batch_parquet(kept, shown, batch_id)
-        if console:
-            print_values(kept)
+        kept = drop_null_messages(batch).persist()
+        try:
+            if shown:
+                write_batch_parquet(kept, shown, batch_id)
+            if console:
+                print_values(kept)
+        finally:
+            kept.unpersist()
+        if fault is not None:
+            fault("shown", batch_id)
 
     writer = records.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

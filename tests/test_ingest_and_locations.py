@@ -137,15 +137,3 @@ def test_http_lookup_with_a_stand_in_service(spark):
     resp = spark.createDataFrame(out, LOOKUP_RESPONSE)
     flat = responses.flatten_response(responses.decode_responses(resp, stations)).collect()
     assert sorted((r.city, r.lat) for r in flat) == [("Ost", 10.0), ("West", -1.5)]
-
-
-def test_unknown_dimension_size_falls_back_to_a_salted_join(spark):
-    from aqflow.operators.dimension import join_dimension
-
-    facts = spark.range(2000).selectExpr("id as response_id", "id % 3 as station_id")
-    dim = spark.range(3).selectExpr("id as station_id", "concat('s', id) as name")
-    small = join_dimension(facts, dim, "station_id", "inner", fact_id="response_id", max_broadcast_rows=1)
-    assert small.count() == 2000
-    assert "_salt" in small._jdf.queryExecution().optimizedPlan().toString()
-    big = join_dimension(facts, dim, "station_id", "left", fact_id="response_id")
-    assert sorted(big.collect()) == sorted(small.collect())

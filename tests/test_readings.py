@@ -168,3 +168,20 @@ def test_offset_filter_reaches_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(msg_offset), GreaterThan(msg_offset,100)]" in (
         late._jdf.queryExecution().executedPlan().toString()
     )
+
+
+def test_non_finite_rewriting_leaves_strings_alone(spark):
+    """Made-up messages whose texts look like bare NaN, or like the rewriting's own mark."""
+    apply_json_settings(spark)
+    fields = dict.fromkeys(
+        ("lat", "lon", "carbon_monoxide", "nitrogen_monoxide", "nitrogen_dioxide", "ozone", "sulphur_dioxide",
+         "fine_particles2.5", "coarse_particles10", "ammonia"), 1.5
+    ) | {"message_id": "m", "date": "2026-03-05", "time": "10:00", "aqi": 2}
+    cities = ["Block [4],NaN,x", "a,NaN,b", '\u0000NaN', 'quote \\" ,NaN,', "plain"]
+    texts = [json.dumps(fields | {"city": c, "ozone": o}) for c in cities for o in (1.5, float("nan"))]
+    texts.append(json.dumps(fields | {"city": "x", "ozone": "\u0000NaN"}))
+    texts.append(json.dumps(fields | {"city": "x", "date": "2026-03-05\n"}))
+    rows = [(i, None, text) for i, text in enumerate(texts)]
+    got = readings.decode_readings(spark.createDataFrame(rows, TOPIC_RECORD)).orderBy("msg_offset").collect()
+    assert [r.reason for r in got] == [None] * 10 + ["bad_type", "bad_date"]
+    assert [r.city for r in got[:10]] == [c for c in cities for _ in (0, 1)]
