@@ -90,6 +90,18 @@ def with_json_object(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     return parsed.select(*df.columns, F.when(_is_single(text, wrapped), wrapped).alias(out_col))
 
 
+def with_text_member(df: DataFrame, text_col: str, key: str, out_col: str) -> DataFrame:
+    """Add `out_col`: the string under `key` of the JSON object held by `text_col`, or null.
+
+    The text is parsed once, also when the result is filtered: the column comes out of a
+    one-row generator, below which Catalyst pushes no filter.
+    """
+    docs = with_json_object(df, text_col, "_doc")
+    values = docs.select(*df.columns, member(F.col("_doc"), key).alias("_value"))
+    text = F.when(kind(F.col("_value")) == "string", as_string(F.col("_value")))
+    return values.select(*df.columns, F.inline_outer(F.array(F.struct(text.alias(out_col)))))
+
+
 def object_keys(text: Column) -> Column:
     """The top-level keys of the JSON object in `text`, in text order.
 

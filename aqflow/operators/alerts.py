@@ -50,11 +50,6 @@ def alert_dedupe(records: DataFrame) -> DataFrame:
     The selection aggregates per id with a map-side partial step, so an id repeated
     many times costs one row per partition in the shuffle.
     """
-    doc = json_doc.json_object(F.col("msg_value"))
-    ident = json_doc.member(doc, "message_id")
-    considered = records.select(
-        "msg_offset",
-        F.when(json_doc.kind(ident) == "string", json_doc.as_string(ident)).alias("message_id"),
-        F.col("msg_value").alias("value"),
-    ).where(F.col("message_id").isNotNull())
+    values = records.select("msg_offset", F.col("msg_value").alias("value"))
+    considered = json_doc.with_text_member(values, "value", "message_id", "message_id")
     return first_by_offset(considered, "message_id").select("msg_offset", "message_id", "value")

@@ -79,13 +79,8 @@ def normalize_date(spark: SparkSession, folder: str) -> DataFrame:
     """The raw date text of each record holding an object with a text date, and
     the same date zero-padded (null when it is no real yyyy-M-d date)."""
     apply_json_settings(spark)
-    records = read_table(spark, folder, "reading_messages")
-    doc = json_doc.json_object(F.col("msg_value"))
-    date = json_doc.member(doc, "date")
-    raw = records.select(
-        "msg_offset",
-        F.when(json_doc.kind(date) == "string", json_doc.as_string(date)).alias("raw_date"),
-    ).where(F.col("raw_date").isNotNull())
+    records = read_table(spark, folder, "reading_messages").select("msg_offset", "msg_value")
+    raw = json_doc.with_text_member(records, "msg_value", "date", "raw_date").where("raw_date is not null")
     return raw.select("msg_offset", "raw_date", normalize_date_expr(F.col("raw_date")).alias("date"))
 
 
@@ -179,13 +174,14 @@ def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     """Plain INSERT of the new readings into the readings table.
 
     The offline table stands in for the database: the append fails on an id the
-    table already holds. `aqflow.sinks.readings_table.jdbc_append` is the database
-    form (200-row statement batches, five retries).
+    table already holds. `aqflow.sinks.readings_table.insert_into_database` is the
+    database form (200-row statement batches, five retries).
     """
     run = new_run_folder(spark, "jdbc-append")
     table = _seeded_table(spark, folder, run)
     storable = reading_ops.cast_storage_types(_decoded(spark, folder))
     rows = keys.unique_message_id(storable, read_table(spark, folder, "stored_readings"))
-    readings_table.append_readings(rows.select(*READING_FIELDS), table, "append")
+    rows = stage(rows.select(*READING_FIELDS), f"{run}/new")  # checked twice, then written
+    readings_table.append_readings(rows, table, "append")
     return readings_table.read_readings_folder(spark, table)
 

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 import brute
+from aqflow.functions import json_doc
 from aqflow.operators import alerts, keys, readings
 from aqflow.schemas import STORED_READING, TOPIC_RECORD
 from aqflow.settings import apply_json_settings
@@ -111,3 +112,11 @@ def test_plain_append_refuses_a_held_id(spark, data_dir, scratch):
     else:
         raise AssertionError("a held id was appended")
     assert readings_table.read_readings_folder(spark, table).count() == stored.count()
+
+
+def test_messages_are_parsed_once_for_a_filtered_member(spark):
+    rows = _records(spark, [(1, A), (2, '{"message_id": 7}'), (3, "junk"), (4, None)])
+    values = json_doc.with_text_member(rows, "msg_value", "message_id", "id").where("id is not null")
+    assert [(r.msg_offset, r.id) for r in values.collect()] == [(1, "a")]
+    plan = values._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") <= 3  # strictly, leniently, and for a stray bracket
