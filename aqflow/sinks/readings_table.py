@@ -11,13 +11,16 @@ failure therefore rebuilds exactly the rows it inserted the first time: nothing
 inserted twice and nothing is lost, whether the failure hit before, during or after
 the write.
 
-`JdbcTarget` describes the same table in a relational database; there the primary
-key rejects a repeated id and writes are retried per statement batch.
+`JdbcTarget` describes the same table in a relational database. There the index of the
+primary key finds the ids already held, so what a load costs depends on its own rows and
+not on the size of the table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,8 +84,12 @@ def insert_new_readings(storable: DataFrame, path: str, load: str) -> None:
     Safe to repeat with the same `load` and rows: the load's partition is rebuilt
     with the same content.
     """
-    new_rows = new_readings(storable, path, load).select(*READING_FIELDS)
-    new_rows.write.mode("overwrite").parquet(_load_folder(path, load))
+    write_load(new_readings(storable, path, load), path, load)
+
+
+def write_load(rows: DataFrame, path: str, load: str) -> None:
+    """Make `rows` (see `new_readings`) the content of load `load`."""
+    rows.select(*READING_FIELDS).write.mode("overwrite").parquet(_load_folder(path, load))
 
 
 def loaded_rows(spark: SparkSession, path: str, load: str) -> DataFrame:
@@ -103,57 +110,70 @@ def append_readings(rows: DataFrame, path: str, load: str) -> None:
     repeated = rows.groupBy("message_id").count().where("count > 1")
     if not clash.isEmpty() or not repeated.isEmpty():
         raise DuplicateKeyError("the rows hold a message_id that is already stored or repeated")
-    rows.select(*READING_FIELDS).write.mode("overwrite").parquet(_load_folder(path, load))
+    write_load(rows, path, load)
 
 
 @dataclass(frozen=True)
 class JdbcTarget:
-    """A readings table in a relational database, written through Spark's JDBC writer.
+    """A readings table in a PostgreSQL database whose primary key is message_id.
 
-    Rows go out in statement batches of `batch_size`; `connections` caps the number
-    of partitions writing at once; a failed write is retried `max_retries` times.
-    Credentials belong in `properties`, filled from a secret store by the caller.
+    `execute` runs one SQL statement and commits it, over a connection of the caller's
+    own. Rows go out through Spark's JDBC writer in statement batches of `batch_size`;
+    `connections` caps the number of partitions writing at once; a failed step is retried
+    `max_retries` times. Credentials belong in `properties`, filled from a secret store by
+    the caller.
     """
 
     url: str
+    execute: Callable[[str], None]
     table: str = "air_pollution_data"
     driver: str = "org.postgresql.Driver"
     batch_size: int = 200
     max_retries: int = 5
     connections: int = 8
+    backoff_seconds: float = 1.0
     properties: dict = field(default_factory=dict)
 
     def writer_options(self) -> dict:
         return {
             "url": self.url,
-            "dbtable": self.table,
             "driver": self.driver,
             "batchsize": str(self.batch_size),
             "numPartitions": str(self.connections),
-            "isolationLevel": "READ_COMMITTED",
             **self.properties,
         }
 
-
-def jdbc_append(rows: DataFrame, target: JdbcTarget, backoff_seconds: float = 1.0) -> None:
-    """INSERT stored-form rows into a JDBC table, retrying a failed write.
-
-    Each partition's insert runs in one transaction, so a failed attempt leaves
-    nothing behind and can be retried. A primary-key violation is not retried: it
-    is raised as DuplicateKeyError.
+    def retried(self, step: Callable[[], None]) -> None:
+        """Run a step that may be repeated, again after each failure."""
+        for attempt in range(1, self.max_retries + 2):
+            try:
+                return step()
+            except Exception:
+                if attempt > self.max_retries:
+                    raise
+                time.sleep(self.backoff_seconds * attempt)
+
+
+def insert_into_database(rows: DataFrame, target: JdbcTarget, load: str, skip_held: bool = True) -> None:
+    """INSERT stored-form rows, one per message id, into a database table: all or none.
+
+    The rows first go to a staging table of this load. Spark's writer replaces it on every
+    try, so a try that failed half-way leaves nothing behind. One statement then inserts
+    them. With `skip_held` it leaves out ids that the table holds, and a load can be
+    repeated without harm. Without it such an id is the database's key error; that
+    statement is never repeated, since a failed answer does not tell whether it committed.
     """
-    attempt = 0
-    while True:
-        try:
-            rows.select(*READING_FIELDS).write.format("jdbc").options(
-                **target.writer_options()
-            ).mode("append").save()
-            return
-        except Exception as err:
-            text = str(err).lower()
-            if "duplicate key" in text or "unique constraint" in text or "primary key" in text:
-                raise DuplicateKeyError(str(err)) from err
-            attempt += 1
-            if attempt > target.max_retries:
-                raise
-            time.sleep(backoff_seconds * attempt)
+    staging = f"{target.table}_{hashlib.md5(load.encode()).hexdigest()[:16]}"
+    columns = ", ".join(f'"{name}"' for name in READING_FIELDS)
+    insert = f"INSERT INTO {target.table} ({columns}) SELECT {columns} FROM {staging}"
+    target.retried(lambda: _write_staging(rows.select(*READING_FIELDS), target, staging))
+    if skip_held:
+        target.retried(lambda: target.execute(f"{insert} ON CONFLICT (message_id) DO NOTHING"))
+    else:
+        target.execute(insert)
+    target.retried(lambda: target.execute(f"DROP TABLE IF EXISTS {staging}"))
+
+
+def _write_staging(rows: DataFrame, target: JdbcTarget, staging: str) -> None:
+    options = {**target.writer_options(), "dbtable": staging}
+    rows.write.format("jdbc").options(**options).mode("overwrite").save()
