@@ -4,8 +4,8 @@ What a site puts around its articles recurs from page to page. Every element out
 running text is hashed with all that it holds, Spark counts on how many different pages of
 the host each hash occurs, and elements that recur on many are deleted. What markup or
 naming already declares to be a menu, footer, advert, form, comment and so on is deleted
-wherever it stands. Paragraphs and headings of an article are never taken for template,
-so passages that articles share stay.
+wherever it stands. Nothing in an article is taken for template because it recurs, so
+passages, list items and table cells that articles share stay.
 """
 
 from __future__ import annotations
@@ -27,10 +27,10 @@ LEAST_SHARE = 0.02  # and the share of the host's pages; bounds the template's s
 _TEMPLATES = 10_000  # most hosts whose templates are broadcast
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
-_BLOCKS = _PROSE | set(
-    "address article aside body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
-    "header hr html legend li main menu nav ol option section summary table tbody td tfoot th thead title tr ul".split()
+_BLOCKS = set(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td "
+    "tfoot th thead title tr ul".split()
 )
 _UNWANTED = set(
     "applet aside audio button canvas datalist dialog embed footer form head iframe input label map menu nav noscript "
@@ -59,12 +59,12 @@ _ENDS = {
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "unwanted", "article", "prose", "hash", "holds_main")
+    __slots__ = ("tag", "parent", "unwanted", "article", "hash", "holds_main")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: dict[str, str | None]):
         self.tag, self.parent = tag, parent
         self.article = tag in ("article", "main") or (parent is not None and parent.article)
-        self.prose = self.holds_main = False
+        self.holds_main = False
         self.hash = blake2b(tag.encode(), digest_size=8)
         names = set(re.split(r"[^a-z]+", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()))
         named = bool(names & _NAMES) and not (names & _CONTENT_NAMES and not names & {"comment", "comments"})
@@ -120,7 +120,6 @@ class _Page(HTMLParser):
     def handle_data(self, data):
         element = self._open[-1]
         element.hash.update(data.encode("utf-8", "replace"))
-        element.prose = element.prose or element.tag in _PROSE
         self.texts.append((self._block, element, data))
 
     def _end(self, first: int) -> None:
@@ -130,12 +129,11 @@ class _Page(HTMLParser):
             self.elements.append(element)
             if element.parent is not None:
                 element.parent.hash.update(element.hash.digest())
-                element.parent.prose = element.parent.prose or element.prose
 
     def template_parts(self) -> Iterator[tuple[_Element, int]]:
         """The elements that may belong to a template, with their hashes."""
         for element in self.elements:
-            kept = element.holds_main or element.tag in ("html", "body") or (element.article and element.prose)
+            kept = element.holds_main or element.tag in ("html", "body") or element.article
             if element.tag in _BLOCKS and not kept:
                 yield element, int.from_bytes(element.hash.digest(), "little", signed=True)
 
