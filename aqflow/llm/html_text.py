@@ -44,6 +44,11 @@ _NAMES = set(
     "overlay pager pagination popup promo promoted promotion recommended related replies respond search share sharing "
     "sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Names of what stands beside a page's own article, even if it is an article element itself.
+_BESIDE = set("comment commentlist comments disqus recommended related replies reply respond".split())
+_TEASERS = {"teaser", "teasers"}
+# Names with these words speak of an article that has comments, or of its subject.
+_STATES = set("allow category closed disabled enabled has no open tag with without".split())
 _CONTENT_NAMES = set("article body content entry main post story text".split())
 # An opening tag ends these open elements, up to one of those that hold them.
 _ENDS = {
@@ -59,14 +64,15 @@ _ENDS = {
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "unwanted", "article", "hash", "holds_main")
+    __slots__ = ("tag", "parent", "unwanted", "article", "beside", "main", "hash", "holds_main")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: dict[str, str | None]):
         self.tag, self.parent = tag, parent
         self.article = tag in ("article", "main") or (parent is not None and parent.article)
         self.holds_main = False
         self.hash = blake2b(tag.encode(), digest_size=8)
-        names = set(re.split(r"[^a-z]+", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()))
+        label = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower() if attributes else ""
+        names = set(re.split(r"[^a-z]+", label)) if label else set()
         named = bool(names & _NAMES) and not (names & _CONTENT_NAMES and not names & {"comment", "comments"})
         self.unwanted = tag not in ("html", "body") and (
             tag in _UNWANTED
@@ -75,6 +81,20 @@ class _Element:
             or (attributes.get("role") or "").lower() in _ROLES
             or "hidden" in attributes
         )
+        self.beside = tag not in ("html", "body") and (
+            parent.beside
+            or tag in _UNWANTED
+            or tag == "li"
+            or (attributes.get("role") or "").lower() == "complementary"
+            or any(_is_beside(tag, name) for name in label.split())
+        )
+        self.main = tag in ("article", "main") and not self.beside
+
+
+def _is_beside(tag: str, name: str) -> bool:
+    """Whether a class or id says that the element is a comment, a teaser or the like."""
+    words = set(re.split(r"[^a-z]+", name))
+    return name == "sidebar" or bool(words & _BESIDE and not words & _STATES) or (tag == "article" and bool(words & _TEASERS))
 
 
 class _Page(HTMLParser):
@@ -103,7 +123,7 @@ class _Page(HTMLParser):
                 self._end(i)
         element = _Element(tag, self._open[-1], dict(attrs))
         self._open.append(element)
-        if tag in ("article", "main") and not self.has_main:
+        if element.main and not self.has_main:
             self.has_main = True
             for outer in self._open:
                 outer.holds_main = True
@@ -143,7 +163,7 @@ class _Page(HTMLParser):
         shown, wanted = {None: True}, {None: not self.has_main}
         for element in reversed(self.elements):  # parents end after their children
             shown[element] = shown[element.parent] and not element.unwanted and element not in recurring
-            wanted[element] = shown[element] and (wanted[element.parent] or element.tag in ("article", "main"))
+            wanted[element] = shown[element] and (wanted[element.parent] or element.main)
         blocks: dict[int, list[str]] = {}
         for block, element, data in self.texts:
             if wanted[element]:
@@ -183,9 +203,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) for every row of pages (page_id, url, html).
 
     text holds the blocks of the article, or of the page where none is marked, one per
-    line, with white space collapsed. It is empty for null or empty html and where nothing
-    is left. Rows that repeat are all kept; other columns are ignored. A null url counts
-    as a host of its own.
+    line, with white space collapsed. Article elements that are comments, teasers or parts
+    of a list or an aside don't count as the page's article. text is empty for null or empty
+    html and where nothing is left. Rows that repeat are all kept; other columns are ignored.
+    A null url counts as a host of its own.
     """
     templates = counted(site_templates(pages), _TEMPLATES).withColumnRenamed("host", "_host")
     rows = pages.select("page_id", "url", "html").join(templates, host(F.col("url")) == F.col("_host"), "left")
