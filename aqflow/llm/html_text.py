@@ -19,12 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqflow.llm.joins import counted
 from aqflow.llm.url_filters import host
+from aqflow.settings import new_run_folder
 
 LEAST_PAGES = 10  # different pages of a host that an element of its template is on, at least
-LEAST_SHARE = 0.02  # and the share of the host's pages; bounds the template's size
-_TEMPLATES = 10_000  # most hosts whose templates are broadcast
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = set(
@@ -90,6 +88,13 @@ class _Element:
         )
         self.main = tag in ("article", "main") and not self.beside
 
+    def dropped(self) -> bool:
+        """Whether it or an element that holds it is unwanted."""
+        element = self
+        while element is not None and not element.unwanted:
+            element = element.parent
+        return element is not None
+
 
 def _is_beside(tag: str, name: str) -> bool:
     """Whether a class or id says that the element is a comment, a teaser or the like."""
@@ -172,31 +177,42 @@ class _Page(HTMLParser):
         return "\n".join(line for line in lines if line)
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """host and template: the hashes of the elements that recur on many pages of the host.
+def recurring_parts(pages: DataFrame) -> DataFrame:
+    """source and template: by page, the hashes of its elements that recur on its host.
 
-    Pages with the same html count once, so copies of a page don't make it a template.
+    source is the page's `_source`. An element recurs if it is on LEAST_PAGES different
+    pages of the host. Pages with the same html count once, so copies of a page don't make
+    it a template. Elements that are dropped anyway count, but are not listed.
     """
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for site, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            for source, site, html in zip(*(batch[name].to_pylist() for name in ("source", "host", "html"))):
                 page = _Page(html)
                 whole = int.from_bytes(page.elements[-1].hash.digest(), "little", signed=True)
-                out.append((site, whole, None))
-                out += {(site, whole, value) for _, value in page.template_parts()}
-            columns = zip(*out) if out else ((), (), ())
-            kinds = (pa.string(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["host", "page", "part"])
-
-    found = pages.where("html is not null").select(host(F.col("url")).alias("host"), "html")
-    found = found.mapInArrow(parts, "host string, page long, part long")
-    counts = found.groupBy("host", "part").agg(F.count_distinct("page").alias("n")).checkpoint()
-    sizes = counts.where("part is null").select("host", F.col("n").alias("pages"))
-    often = F.greatest(F.lit(LEAST_PAGES), F.col("pages") * LEAST_SHARE)
-    recurring = counts.where("part is not null").join(sizes, "host").where(F.col("n") >= often)
-    return recurring.groupBy("host").agg(F.collect_list("part").alias("template"))
+                found: dict[int, bool] = {}
+                for element, value in page.template_parts():
+                    found[value] = found.get(value, False) or not element.dropped()
+                out += ((source, site, whole, value, listed) for value, listed in found.items())
+            columns = zip(*out) if out else ((),) * 5
+            kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
+            arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
+            yield pa.record_batch(arrays, names=["source", "host", "page", "part", "listed"])
+
+    found = pages.where("html is not null").select(F.col("_source").alias("source"), host(F.col("url")).alias("host"), "html")
+    found = _stored(found.mapInArrow(parts, "source long, host string, page long, part long, listed boolean"), "page-parts")
+    often = found.groupBy("host", "part").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    listed = found.where("listed").select("source", "host", "part").distinct()
+    listed = listed.join(often, ["host", "part"]).groupBy("source").agg(F.collect_list("part").alias("template"))
+    return _stored(listed, "page-templates")
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """The table, written and read again, so that joins are planned by its real size."""
+    folder = new_run_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -208,8 +224,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     html and where nothing is left. Rows that repeat are all kept; other columns are ignored.
     A null url counts as a host of its own.
     """
-    templates = counted(site_templates(pages), _TEMPLATES).withColumnRenamed("host", "_host")
-    rows = pages.select("page_id", "url", "html").join(templates, host(F.col("url")) == F.col("_host"), "left")
+    rows = pages.select("page_id", "url", "html", F.xxhash64(host(F.col("url")), "html").alias("_source"))
+    rows = rows.join(recurring_parts(rows).withColumnRenamed("source", "_source"), "_source", "left")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
