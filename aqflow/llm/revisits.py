@@ -39,7 +39,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
       no_response   there is no earlier response.
     Earlier means a smaller captured_at; of several responses at that time the one with the
     greatest record_id counts. A validator that either side lacks agrees with any. Revisits
-    with a null url or time have no response; null headers count as none. Repeated rows are
+    with a null url or time have no response, and responses with one answer no revisit; null
+    headers count as none. Repeated rows are
     all kept; records of other kinds and other columns are ignored.
     """
     spark = records.sparkSession
@@ -53,7 +54,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         _fields(F.col("headers")).alias("fields"),
     ).where(F.col("kind").isin("response", "revisit"))
     rows = _with_span(rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    response = F.when(F.col("kind") == "response", F.struct("at", "record_id", "fields"))
+    placed = F.col("resource").isNotNull() & F.col("at").isNotNull()
+    response = F.when((F.col("kind") == "response") & placed, F.struct("at", "record_id", "fields"))
     earlier = Window.partitionBy("resource", "span").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     revisits = rows.withColumn("near", F.max(response).over(earlier)).where("kind = 'revisit'")
     before = Window.partitionBy("resource").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
