@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqflow.llm.chat_format import format_chats, loss_text, read_turns, text_part
 from aqflow.llm.decontaminate import contamination
 from aqflow.llm.html_text import main_texts
 from aqflow.llm.jaccard_join import near_duplicate_groups
+from aqflow.llm.license_scan import scan_licenses
+from aqflow.llm.source_divergence import source_divergence
 from aqflow.llm.source_mix import mix_sources, repetition_rates
 from aqflow.llm.token_counts import count_tokens
 from aqflow.llm.topk_search import quantized, top_inner_products
@@ -121,3 +123,28 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
         "toxicity.offending",
     )
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source of a language is from the others, and the terms it stands out by."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names, and where its plainest notices stand."""
+    base = F.filter("detections", lambda d: d["base"])
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    return scan_licenses(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(F.transform(base, lambda d: d["start"])).alias("first_word"),
+        F.array_max(F.transform(base, lambda d: d["start"])).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("detections", lambda d: d["score"])), F.lit(0.0)).alias("score"),
+        "detections",
+    )
