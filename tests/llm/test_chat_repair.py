@@ -67,7 +67,7 @@ def test_faults_and_repaired_turns(spark):
         2: (4, 1, 1, 1, 1, 15, "DKDDI", [("user", "Hello."), ("assistant", "")]),
         3: (0, 2, 0, 0, 1, 8, "DD", []),
         None: (0, 0, 0, 0, 0, 0, "KK", [("user", "No id!"), ("assistant", "None.")]),
-        4: (0, 0, 0, 1, 1, 6, "KR", [("user", "Ends in a space. \t"), ("assistant", "Ends in a hard space.\xa0")]),
+        4: (0, 0, 0, 1, 1, 6, "KR", [("user", "Ends in a hard space.\xa0"), ("assistant", "Ends in a space. \t")]),
     }
 
 
