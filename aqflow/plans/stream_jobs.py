@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
+from aqflow.operators import summaries
 from aqflow.plans.readings_jobs import ALERTS_TOPIC, READINGS_TOPIC, decode_alert_values
 from aqflow.schemas import TOPIC_RECORD
 from aqflow.settings import apply_json_settings, new_run_folder
 from aqflow.sinks import readings_table
+from aqflow.sinks.city_days import create_city_days, read_city_days
 from aqflow.sinks.topics import TopicTarget
 from aqflow.sources.recorded import read_table
 from aqflow.sources.topics import TopicSource, read_topic_stream
@@ -89,6 +91,7 @@ def run_store_and_alert(
     folder: str,
     on_error: str = "quarantine",
     routes: bool = False,
+    city_days: bool = False,
     fault=None,
     console: bool = True,
 ) -> StoreAndAlertRun:
@@ -99,12 +102,16 @@ def run_store_and_alert(
     apply_json_settings(spark)
     run = new_run_folder(spark, "store-and-alert")
     table = f"{run}/readings"
-    readings_table.create_readings_folder(spark, table, read_table(spark, folder, "stored_readings"))
+    stored = read_table(spark, folder, "stored_readings")
+    readings_table.create_readings_folder(spark, table, stored)
+    if city_days:
+        create_city_days(stored, f"{run}/city_days")
     out = StoreAndAlertOutputs(
         table=table,
         alerts=TopicTarget(ALERTS_TOPIC, folder=f"{run}/alerts"),
         quarantine=f"{run}/quarantine" if on_error == "quarantine" else None,
         routes=f"{run}/routes" if routes else None,
+        city_days=f"{run}/city_days" if city_days else None,
         console=console,
         on_error=on_error,
         fault=fault,
@@ -156,6 +163,22 @@ def store_and_alert_restart(spark: SparkSession, folder: str) -> DataFrame:
     return readings_table.read_readings_folder(spark, run.outputs.table)
 
 
+def daily_city_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily figures of every city, kept up to date while the readings topic streams in.
+
+    The job stops once after storing a batch and once after counting it, and goes on from
+    its checkpoint.
+    """
+    fault = FailOnce((("table", 0), ("city_days", 0)))
+    run = run_store_and_alert(spark, folder, city_days=True, fault=fault, console=False)
+    return read_city_days(spark, run.outputs.city_days)
+
+
+def pollution_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """When each city's index rose above 3, how long it stayed there and how high it went."""
+    return summaries.pollution_episodes(store_and_alert_job(spark, folder))
+
+
 def store_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
     """The strict mode: the offset and reason of the record that stopped the job.
 
@@ -223,11 +246,11 @@ def alert_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
 def alert_monitor_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor's output over a run stopped and restarted from its checkpoint.
 
-    Messages shown more than once across the restart are collapsed by offset.
+    A batch shown again replaces what it kept the first time, so every record is there as
+    often as the topic holds it.
     """
     run = _run_monitor(spark, folder, fault_batches=1)
-    shown = spark.read.parquet(f"{run}/shown").select("msg_offset", "value")
-    return shown.dropDuplicates(["msg_offset"])
+    return spark.read.parquet(f"{run}/shown").select("msg_offset", "value")
 
 
 def alerts_sink(spark: SparkSession, folder: str) -> DataFrame:
