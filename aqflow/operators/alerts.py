@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aqflow.functions import json_doc
 from aqflow.functions.encoding import alert_message
-from aqflow.operators.keys import first_by_offset
+from aqflow.operators.keys import first_by_offset, position
 from aqflow.schemas import ALERT_MESSAGE, AQI_THRESHOLD, READING_FIELDS
 
 
@@ -30,16 +30,16 @@ def alert_rows(readings: DataFrame, threshold: int = AQI_THRESHOLD) -> DataFrame
 
 
 def alert_payload(readings: DataFrame, threshold: int = AQI_THRESHOLD) -> DataFrame:
-    """msg_offset and the 16-key alert JSON of each reading above the threshold."""
+    """The position and the 16-key alert JSON of each reading above the threshold."""
     return threshold_filter(readings, threshold).select(
-        "msg_offset", alert_message().alias("value")
+        *position(readings), alert_message().alias("value")
     )
 
 
 def drop_null_messages(records: DataFrame) -> DataFrame:
-    """Topic records with a value, passed on unparsed: msg_offset, value."""
+    """Topic records with a value, passed on unparsed: their position and value."""
     return records.where(F.col("msg_value").isNotNull()).select(
-        "msg_offset", F.col("msg_value").alias("value")
+        *position(records), F.col("msg_value").alias("value")
     )
 
 

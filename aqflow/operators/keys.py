@@ -1,7 +1,7 @@
 """Key-based selection: one row per message id, and only ids not yet stored.
 
 The readings table has message_id as its primary key. Within a batch the row with
-the lowest topic offset wins; against the table an anti-join drops ids it already
+the lowest topic offset wins (of equal ones in two partitions, the first partition's); against the table an anti-join drops ids it already
 holds. Both steps are skew-safe: the per-id choice is an aggregate with partial
 aggregation before the shuffle (not a window, which would send every row of a hot
 id to one task), and the anti-join lets Spark pick broadcast or sort-merge from the
@@ -13,6 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqflow.schemas import POSITION
+
+
+def position(records: DataFrame) -> list[str]:
+    """The columns that tell where each record stands in its topic."""
+    return [c for c in POSITION if c in records.columns]
+
 
 def first_by_offset(rows: DataFrame, key: str, order: str = "msg_offset") -> DataFrame:
     """One row per `key`: the row with the smallest `order` (ties: smallest row).

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from aqflow.functions import json_doc
 from aqflow.functions.dates import normalize_date
+from aqflow.operators.keys import position
 from aqflow.schemas import (
     DECODE_REASONS,
     INTEGER_FIELDS,
@@ -134,17 +135,17 @@ def decode_readings(records: DataFrame, value_col: str = "msg_value") -> DataFra
 
 
 def readings_quarantine(decoded: DataFrame) -> DataFrame:
-    """Records that cannot be stored: msg_offset, reason, msg_value unchanged."""
-    return decoded.where(F.col("reason").isNotNull()).select("msg_offset", "reason", "msg_value")
+    """Records that cannot be stored: their position, reason, msg_value unchanged."""
+    return decoded.where(F.col("reason").isNotNull()).select(*position(decoded), "reason", "msg_value")
 
 
 def parse_readings(decoded: DataFrame) -> DataFrame:
-    """Records that decode to a reading: msg_offset and the fifteen parsed fields.
+    """Records that decode to a reading: their position and the fifteen parsed fields.
 
     Nulls and over-long strings pass; they only keep a reading out of the table.
     """
     decodable = F.col("reason").isNull() | ~F.col("reason").isin(*DECODE_REASONS)
-    return decoded.where(decodable).select("msg_offset", *READING_FIELDS)
+    return decoded.where(decodable).select(*position(decoded), *READING_FIELDS)
 
 
 def constraint_reason(readings: DataFrame) -> Column:
@@ -163,8 +164,8 @@ def constraint_reason(readings: DataFrame) -> Column:
 
 
 def check_constraints(readings: DataFrame) -> DataFrame:
-    """msg_offset, message_id and the table's verdict for each parsed reading."""
-    return readings.select("msg_offset", "message_id", constraint_reason(readings).alias("reason"))
+    """Position, message_id and the table's verdict for each parsed reading."""
+    return readings.select(*position(readings), "message_id", constraint_reason(readings).alias("reason"))
 
 
 def to_storage_types(readings: DataFrame) -> DataFrame:
@@ -183,8 +184,8 @@ def to_storage_types(readings: DataFrame) -> DataFrame:
 
 
 def cast_storage_types(decoded: DataFrame) -> DataFrame:
-    """Storable readings (every rule passed) in stored form, with msg_offset."""
-    valid = decoded.where(F.col("reason").isNull()).select("msg_offset", *READING_FIELDS)
+    """Storable readings (every rule passed) in stored form, with their position."""
+    valid = decoded.where(F.col("reason").isNull()).select(*position(decoded), *READING_FIELDS)
     return to_storage_types(valid)
 
 

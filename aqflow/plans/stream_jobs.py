@@ -21,6 +21,7 @@ from aqflow.schemas import TOPIC_RECORD
 from aqflow.settings import apply_json_settings, new_run_folder
 from aqflow.sinks import readings_table
 from aqflow.sinks.city_days import create_city_days, read_city_days
+from aqflow.sinks.partitions import write_partitioned
 from aqflow.sinks.topics import TopicTarget
 from aqflow.sources.recorded import read_table
 from aqflow.sources.topics import TopicSource, read_topic_stream
@@ -94,8 +95,9 @@ def run_store_and_alert(
     city_days: bool = False,
     fault=None,
     console: bool = True,
+    source: TopicSource | None = None,
 ) -> StoreAndAlertRun:
-    """Stream the recorded readings topic through the store-and-alert job.
+    """Stream a readings topic (the recorded one) through the store-and-alert job.
 
     The readings table starts as the recorded `stored_readings`.
     """
@@ -117,7 +119,7 @@ def run_store_and_alert(
         fault=fault,
     )
     checkpoint = f"{run}/checkpoint"
-    source = recorded_topic(folder, "reading_messages", READINGS_TOPIC)
+    source = source or recorded_topic(folder, "reading_messages", READINGS_TOPIC)
 
     def start():
         records = read_topic_stream(spark, source, checkpoint, start="earliest")
@@ -284,3 +286,28 @@ def console_sink(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.parquet(f"{run}/printed")
     print_values(lines)
     return lines
+
+
+def topic_repartition_job(spark: SparkSession, folder: str, partitions: int = 8) -> DataFrame:
+    """Spread the readings topic over several partitions and store its readings from there.
+
+    Returns the new topic's records: partition, partition_offset, their old msg_offset,
+    value, and whether the record's reading entered the readings table.
+    """
+    apply_json_settings(spark)
+    topic = f"{new_run_folder(spark, 'topic-repartition')}/topic"
+    write_partitioned(read_table(spark, folder, "reading_messages"), topic, partitions)
+    source = TopicSource(READINGS_TOPIC, folder=f"{topic}/records", partitioned=True)
+    run = run_store_and_alert(spark, folder, routes=True, fault=FailOnce((("table", 0),)), console=False, source=source)
+    stored = spark.read.parquet(run.outputs.routes).select("msg_partition", "msg_offset", "stored")
+    return (
+        spark.read.parquet(f"{topic}/records")
+        .join(stored, ["msg_partition", "msg_offset"])
+        .select(
+            F.col("msg_partition").alias("partition"),
+            F.col("msg_offset").alias("partition_offset"),
+            F.col("old_offset").alias("msg_offset"),
+            F.col("msg_value").alias("value"),
+            "stored",
+        )
+    )

@@ -140,6 +140,9 @@ TOPIC_RECORD = T.StructType(
     ]
 )
 
+# Where a record stands in its topic. A topic with one partition may leave the first out.
+POSITION = ("msg_partition", "msg_offset")
+
 # The location dimension.
 LOCATION = T.StructType(
     [
@@ -171,3 +174,12 @@ LOCATION_FEED = T.StructType(
         T.StructField("row_json", T.StringType(), True),
     ]
 )
+
+# One request sent to the lookup service, with its parameters as sent.
+LOOKUP_REQUEST = T.StructType(
+    [
+        T.StructField("request_id", T.LongType(), True),
+        T.StructField("sent_at", T.TimestampType(), True),
+        T.StructField("query_text", T.StringType(), True),
+    ]
+)

@@ -19,6 +19,7 @@ SCHEMAS = {
     "alert_messages": schemas.TOPIC_RECORD,
     "stored_readings": schemas.STORED_READING,
     "station_rows": schemas.LOCATION_FEED,
+    "lookup_requests": schemas.LOOKUP_REQUEST,
 }
 
 
