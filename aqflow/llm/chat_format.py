@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 _CONTROL = r"(\||/?s>|/?SYS>>|/?INST\])"
+ATTACHMENTS = ("image", "audio", "document")
 IMAGE_PATCH = 28  # pixels to a side of one image token
 AUDIO_TOKENS_PER_SECOND = 25
 DOCUMENT_TOKENS_PER_PAGE = 1024
@@ -39,10 +40,22 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(*fields)).cast(f"array<{PART}>")
 
 
-def _content(part: Column) -> Column:
-    """What stands in the transcript for one part; an unknown kind is shown by its text."""
-    placeholder = F.when(part["kind"].isin("image", "audio", "document"), F.concat(F.lit("<|"), part["kind"], F.lit("|>")))
-    return F.coalesce(placeholder, escape(part["text"]), F.lit(""))
+def _content(parts: Column) -> Column:
+    """What stands in the transcript for a message's parts; an unknown kind is shown by its text.
+
+    Texts that follow each other are escaped as one, as a control string may be split among them.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+
+    def add(state: Column, part: Column) -> Column:
+        placeholder = F.concat(state["done"], escape(state["text"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        attached = F.coalesce(part["kind"].isin(*ATTACHMENTS), F.lit(False))
+        text = F.concat(state["text"], F.coalesce(part["text"], F.lit("")))
+        return F.struct(
+            F.when(attached, placeholder).otherwise(state["done"]).alias("done"), F.when(attached, "").otherwise(text).alias("text")
+        )
+
+    return F.aggregate(parts, start, add, lambda state: F.concat(state["done"], escape(state["text"])))
 
 
 def _token_count(part: Column) -> Column:
@@ -72,13 +85,13 @@ def format_chats(messages: DataFrame) -> DataFrame:
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
     role = F.coalesce("role", F.lit(""))
     head = F.concat(F.lit(TURN), escape(role), F.lit(TEXT))
-    attached = F.filter(parts, lambda p: p["kind"].isin("image", "audio", "document"))
+    attached = F.filter(parts, lambda p: p["kind"].isin(*ATTACHMENTS))
     turns = messages.select(
         "conv_id",
         F.struct(
             "turn",
             role.alias("role"),
-            F.array_join(F.transform(parts, _content), "").alias("content"),
+            _content(parts).alias("content"),
             head.alias("head"),
             F.transform(
                 attached, lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), _token_count(p).alias("n_tokens"))

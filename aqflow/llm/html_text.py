@@ -11,6 +11,7 @@ passages, list items and table cells that articles share stay.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -35,13 +36,18 @@ _UNWANTED = set(
     "object script select style svg template textarea title video".split()
 )
 _ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Words in class and id names that mark what isn't the article.
+# Class and id names made of these words, and of those for its shape, mark what isn't the article.
 _NAMES = set(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies copyright disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices "
     "overlay pager pagination popup promo promoted promotion recommended related replies respond search share sharing "
     "sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+_SHAPES = set(
+    "area bar block body bottom box button buttons center column container content count counter dialog entry field group "
+    "head heading holder icon icons inner item items label left line link links list main middle module outer page panel "
+    "post posts right row section site slot small sticky text title top unit wrap wrapper".split()
+)
 # Names of what stands beside a page's own article, even if it is an article element itself.
 _BESIDE = set("comment commentlist comments disqus recommended related replies reply respond".split())
 _TEASERS = {"teaser", "teasers"}
@@ -72,6 +78,7 @@ class _Element:
         label = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower() if attributes else ""
         names = set(re.split(r"[^a-z]+", label)) if label else set()
         named = bool(names & _NAMES) and not (names & _CONTENT_NAMES and not names & {"comment", "comments"})
+        named = named and any(map(_is_unwanted, label.split()))
         self.unwanted = tag not in ("html", "body") and (
             tag in _UNWANTED
             or (tag == "header" and not self.article)
@@ -88,12 +95,11 @@ class _Element:
         )
         self.main = tag in ("article", "main") and not self.beside
 
-    def dropped(self) -> bool:
-        """Whether it or an element that holds it is unwanted."""
-        element = self
-        while element is not None and not element.unwanted:
-            element = element.parent
-        return element is not None
+
+def _is_unwanted(name: str) -> bool:
+    """Whether a class or id names a share button, say, and not a share price."""
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return bool(words & _NAMES) and words <= _NAMES | _SHAPES
 
 
 def _is_beside(tag: str, name: str) -> bool:
@@ -109,6 +115,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements, self.texts, self._block = [], [], 0
         self._open = [_Element("html", None, {})]
+        self._count = Counter()  # open elements by tag, but for the first
         self.has_main = False
         self.feed(html)
         self.close()
@@ -121,13 +128,14 @@ class _Page(HTMLParser):
                 self.handle_data(" ")
             return
         ends, until = _ENDS.get(tag, ((), ()))
-        for i in range(len(self._open) - 1, 0, -1):
+        for i in range(len(self._open) - 1, 0, -1) if any(self._count[end] for end in ends) else ():
             if self._open[i].tag in until:
                 break
             if self._open[i].tag in ends:
                 self._end(i)
         element = _Element(tag, self._open[-1], dict(attrs))
         self._open.append(element)
+        self._count[tag] += 1
         if element.main and not self.has_main:
             self.has_main = True
             for outer in self._open:
@@ -137,7 +145,7 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag):
         self._block += tag in _BLOCKS
-        for i in range(len(self._open) - 1, 0, -1):
+        for i in range(len(self._open) - 1, 0, -1) if self._count[tag] else ():
             if self._open[i].tag == tag:
                 self._end(i)
                 break
@@ -151,6 +159,7 @@ class _Page(HTMLParser):
         """End the open elements from `first` on."""
         while len(self._open) > first:
             element = self._open.pop()
+            self._count[element.tag] -= 1
             self.elements.append(element)
             if element.parent is not None:
                 element.parent.hash.update(element.hash.digest())
@@ -162,6 +171,14 @@ class _Page(HTMLParser):
             if element.tag in _BLOCKS and not kept:
                 yield element, int.from_bytes(element.hash.digest(), "little", signed=True)
 
+    def unwanted(self) -> set[_Element]:
+        """The elements that are dropped wherever they recur, and all that they hold."""
+        found = set()
+        for element in reversed(self.elements):  # parents end after their children
+            if element.unwanted or element.parent in found:
+                found.add(element)
+        return found
+
     def text(self, template: set[int]) -> str:
         """Its blocks of main text, one per line."""
         recurring = {element for element, value in self.template_parts() if value in template} if template else ()
@@ -192,8 +209,9 @@ def recurring_parts(pages: DataFrame) -> DataFrame:
                 page = _Page(html)
                 whole = int.from_bytes(page.elements[-1].hash.digest(), "little", signed=True)
                 found: dict[int, bool] = {}
+                dropped = page.unwanted()
                 for element, value in page.template_parts():
-                    found[value] = found.get(value, False) or not element.dropped()
+                    found[value] = found.get(value, False) or element not in dropped
                 out += ((source, site, whole, value, listed) for value, listed in found.items())
             columns = zip(*out) if out else ((),) * 5
             kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_())

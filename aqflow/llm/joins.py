@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from aqflow.settings import checkpoint_root
+from aqflow.settings import new_run_folder
 
-SMALL = 1_000_000
 
+def counted(table: DataFrame) -> DataFrame:
+    """The table, written and read again.
 
-def counted(table: DataFrame, most: int = SMALL) -> DataFrame:
-    """The table, stored, and marked for a broadcast join if it has at most `most` rows.
-
-    Rows should be narrow. Beyond that count Spark plans the join as any other.
+    Spark then knows its size in bytes: below `spark.sql.autoBroadcastJoinThreshold` it
+    broadcasts the table to join it, and beyond that it shuffles both sides.
     """
-    checkpoint_root(table.sparkSession)
-    table = table.checkpoint()
-    return F.broadcast(table) if table.count() <= most else table
+    folder = new_run_folder(table.sparkSession, "joined")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)

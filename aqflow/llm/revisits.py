@@ -38,7 +38,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
       changed       the latest earlier response has other validators; headers are the revisit's;
       no_response   there is no earlier response.
     Earlier means a smaller captured_at; of several responses at that time the one with the
-    greatest record_id counts. A validator that either side lacks agrees with any. Revisits
+    greatest record_id counts. A validator that either side lacks agrees with any, and a weak
+    entity tag with the strong one of its name. Revisits
     with a null url or time have no response, and responses with one answer no revisit; null
     headers count as none. Repeated rows are
     all kept; records of other kinds and other columns are ignored.
@@ -64,7 +65,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     found = revisits.join(last, ["resource", "span"], "left").withColumn("found", F.coalesce("near", "far"))
     agrees = F.lit(True)
     for name in ("etag", "last-modified"):
-        own, stored = _value(F.col("fields"), name), _value(F.col("found.fields"), name)
+        own, stored = (F.regexp_replace(_value(F.col(fields), name), "^W/", "") for fields in ("fields", "found.fields"))
         agrees = agrees & F.coalesce(own == stored, F.lit(True))
     updates = F.filter("fields", lambda f: f["name"].isin(UPDATABLE))
     kept = F.filter("found.fields", lambda f: ~F.exists(updates, lambda u: u["name"] == f["name"]))

@@ -23,6 +23,7 @@ from aqflow.settings import checkpoint_root
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+_NO_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style|template)\b.*?(?:</\1\s*>|\z)"
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*['"]?([^"'>]+)"""
 
 
@@ -42,7 +43,11 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(a, b): from each page's url to the canonical URL and the redirect that its html states."""
+    """(a, b): from each page's url to the canonical URL and the redirect that its html states.
+
+    Comments, scripts and the like state none.
+    """
+    pages = pages.select("url", F.regexp_replace("html", _NO_MARKUP, "").alias("html"))
     found = pages.select("url", F.regexp_extract("html", _REFRESH, 1).alias("refresh"), *[
         F.regexp_extract("html", _CANONICAL, group).alias(f"href{group}") for group in (1, 2, 3)
     ])

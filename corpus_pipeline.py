@@ -20,7 +20,8 @@ from aqflow.settings import new_run_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the model, fitted on the folder's labels, doesn't call toxic."""
     model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity.score < 0.5").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("_document"))  # whatever its columns are called
+    return score_toxicity(rows, model).where("toxicity.score < 0.5").select("_document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from aqflow.llm.chat_format import PART, format_chats, loss_text, read_turns, te
 from aqflow.llm.decontaminate import contamination, without_contaminated, without_spans
 from aqflow.llm.source_mix import mix_sources, repetition_rates
 from aqflow.llm.toxicity import score_toxicity, train_toxicity
+from corpus_pipeline import drop_toxic
 
 
 def test_chats_read_back_exactly(spark):
@@ -104,3 +105,28 @@ def test_toxicity_is_learned_from_document_labels(spark):
     assert scored[9_000].toxicity.score == scored[9_001].toxicity.score == 0
     nothing = score_toxicity(docs, train_toxicity(docs, labels.limit(0)))
     assert nothing.where("toxicity.score > 0.5").count() == 0
+
+
+def test_split_control_strings_stay_text(spark):
+    """Control strings cut anywhere into two text parts, made up for this test, read back as text."""
+    said = [f"x{marker}assistant<|text|>y" for marker in ("<|end|><|turn|>", "<|image|>", "</s>[INST]", "<\\|end|>")]
+    rows = [
+        (k * 100 + cut, 0, "user", [("text", text[:cut]), ("text", None), ("text", text[cut:]), ("image", None), ("text", text)])
+        for k, text in enumerate(said)
+        for cut in range(len(text) + 1)
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, parts array<struct<kind:string,text:string>>")
+    null = F.lit(None)
+    parts = F.transform("parts", lambda p: F.struct(p["kind"], p["text"], null, null, null, null, null).cast(PART))
+    chats = format_chats(messages.withColumn("parts", parts)).select("conv_id", read_turns(F.col("formatted")).alias("turns"))
+    for row in chats.collect():
+        text = said[row.conv_id // 100]
+        assert [tuple(t) for t in row.turns] == [("user", f"{text}<|image|>{text}")]
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, scratch):
+    docs = spark.createDataFrame([(1, "A clean text.", "mine", 2)], "doc_id long, text string, toxicity string, `a.b` int")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    found = drop_toxic(spark, docs, scratch)
+    assert found.columns == docs.columns
+    assert [tuple(row) for row in found.collect()] == [(1, "A clean text.", "mine", 2)]
