@@ -7,8 +7,10 @@ error, never an empty result: an outage must not look like an empty table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aqflow.schemas import READINGS_TABLE_COLUMNS
+from aqflow.operators.readings import constraint_reason
+from aqflow.schemas import READING_FIELDS, READINGS_TABLE_COLUMNS
 
 
 def readings_table_ddl(namespace: str, table: str, location: str | None = None) -> str:
@@ -33,6 +35,17 @@ def ensure_readings_table(
     return describe_columns(spark, f"`{namespace}`.`{table}`")
 
 
+def insert_readings(rows: DataFrame, table: str) -> None:
+    """Append stored-form readings to a catalog table, all or none.
+
+    A null or a text over 255 characters fails the insert. The catalog keeps no NOT NULL for
+    Parquet tables, so the rule is applied to the rows on their way.
+    """
+    reason = constraint_reason(rows)
+    broken = F.assert_true(reason.isNull(), F.concat(F.lit("a reading breaks the table's rule "), reason))
+    rows.where(broken.isNull()).select(*READING_FIELDS).write.insertInto(table)
+
+
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     """position, column_name and data_type of each column of a catalog table."""
     described = spark.sql(f"DESCRIBE TABLE {table}").collect()

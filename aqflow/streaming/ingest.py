@@ -14,6 +14,9 @@ published as JSON messages on the readings topic and printed on the console.
 Message ids are derived from the request (recorded: the response id; live: the
 poll time and the location), never drawn at random, so a batch replayed from the
 checkpoint republishes the same readings under the same ids.
+
+Live answers are saved before they are used. A repeated batch finds them and does not
+ask the service again, whatever had stopped it.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,15 +57,18 @@ class IngestOutputs:
 
 
 def process_responses(
-    responses: DataFrame, locations: DataFrame, batch_id: int, out: IngestOutputs
+    responses: DataFrame, locations: DataFrame, batch_id: int, out: IngestOutputs, identity: list[Column] | None = None
 ) -> None:
-    """Turn one batch of lookup responses into published reading messages."""
+    """Turn one batch of lookup responses into published reading messages.
+
+    `identity` makes up a reading's message id, by default the response id.
+    """
     decoded = decode_responses(responses, locations).persist()
     try:
         if out.quarantine:
             write_batch_parquet(response_quarantine(decoded), out.quarantine, batch_id)
             out._after("quarantine", batch_id)
-        messages = ingest_readings(decoded).select(reading_message().alias("value"))
+        messages = ingest_readings(decoded, identity).select(reading_message().alias("value"))
         out.readings.publish(messages, batch_id)
         out._after("readings", batch_id)
         if out.console:
@@ -104,47 +110,64 @@ def poll_ticks(spark, interval: str = "10 seconds") -> DataFrame:
     return ticks.select(F.current_timestamp().alias("polled_at"))
 
 
+def live_identity() -> list[Column]:
+    """A live reading is known by its poll and its location."""
+    return [F.unix_micros("polled_at"), F.col("station_id")]
+
+
+def process_polls(
+    polls: DataFrame,
+    locations: DataFrame,
+    lookup: Callable[[DataFrame], DataFrame],
+    batch_id: int,
+    out: IngestOutputs,
+) -> None:
+    """Look up the polls (polled_at, station_id) of one batch and publish the readings.
+
+    Polls of locations that are gone ask nothing.
+    """
+    spark = polls.sparkSession
+    requests = polls.join(locations.select("station_id", "lat", "lon", "name"), "station_id")
+    if not out.responses:
+        return process_responses(lookup(requests), locations, batch_id, out, live_identity())
+    saved = batch_folder(spark, out.responses, batch_id)
+    try:
+        responses = spark.read.parquet(saved)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        write_batch_parquet(lookup(requests), out.responses, batch_id)
+        responses = spark.read.parquet(saved)
+    out._after("answers", batch_id)
+    process_responses(responses, locations, batch_id, out, live_identity())
+
+
 def start_live_ingest(
-    spark,
+    polls: DataFrame,
     load_locations: Callable[[], DataFrame],
     lookup: Callable[[DataFrame], DataFrame],
     out: IngestOutputs,
     checkpoint: str,
     interval: str = "10 seconds",
+    available_now: bool = False,
 ) -> StreamingQuery:
-    """Poll every location every `interval` and publish the readings.
+    """Look up every location of a stream of polls and publish the readings.
 
-    `lookup` takes located requests (station_id, lat, lon, name, polled_at) and
-    returns responses (response_id, station_id, polled_at, http_status, body);
-    see `aqflow.sources.lookup.http_lookup`.
+    `polls` holds polled_at and station_id; without station_id (see `poll_ticks`) a poll asks
+    for every location. `lookup` takes requests (station_id, lat, lon, name, polled_at) and
+    returns responses (response_id, station_id, polled_at, http_status, body); see
+    `aqflow.sources.lookup.http_lookup`.
     """
 
-    def batch(ticks: DataFrame, batch_id: int) -> None:
-        tick = ticks.first()
-        if tick is None:
-            return
+    def batch(due: DataFrame, batch_id: int) -> None:
         locations = load_locations()
-        requests = locations.select(
-            "station_id", "lat", "lon", "name", F.lit(tick["polled_at"]).alias("polled_at")
-        )
-        responses = lookup(requests)
-        if out.responses:
-            # Keep the answers before using them: a retried task or a replayed batch
-            # would ask again and could get a different reading.
-            saved = batch_folder(ticks.sparkSession, out.responses, batch_id)
-            try:
-                responses = ticks.sparkSession.read.parquet(saved)
-            except AnalysisException as err:
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
-                write_batch_parquet(responses, out.responses, batch_id)
-                responses = ticks.sparkSession.read.parquet(saved)
-        process_responses(responses, locations, batch_id, out)
-
-    return (
-        poll_ticks(spark)
-        .writeStream.foreachBatch(batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=interval)
-        .start()
-    )
+        if "station_id" not in due.columns:
+            tick = due.first()
+            if tick is None:
+                return
+            due = locations.select("station_id", F.lit(tick["polled_at"]).alias("polled_at"))
+        process_polls(due, locations, lookup, batch_id, out)
+
+    writer = polls.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
