@@ -8,7 +8,7 @@ the partitions. All copies are then shuffled by a hash. Column expressions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqflow.llm.joins import counted
@@ -28,20 +28,25 @@ def repetition_rates(docs: DataFrame, weight: Column, total: float | None = None
     sums = sources.agg(F.sum("weight"), F.sum("n_size")).first()
     scale = (total if total is not None else sums[1] or 0.0) / (sums[0] or 1.0)
     rates = sources.select("source", F.coalesce(F.try_divide(F.col("weight") * scale, "n_size"), F.lit(0.0)).alias("rate"))
-    return counted(rates.withColumn("quantiles", _poisson_quantiles(F.col("rate"))))
+    return counted(_with_quantiles(rates))
 
 
-def _poisson_quantiles(rate: Column) -> Column:
-    """P(X <= k) for k = 0, 1, ... up to where what is left is too small to be drawn."""
-    last = (rate + 12 * F.sqrt(rate) + 24).cast("int")
-    first = F.struct((-rate).alias("log_p"), F.array(F.exp(-rate)).alias("sums"))
-
-    def add(state: Column, k: Column) -> Column:
-        log_p = state["log_p"] + F.log(rate) - F.log(k.cast("double"))  # logarithms, as exp(-rate) may vanish
-        sums = F.array_append(state["sums"], F.element_at(state["sums"], -1) + F.exp(log_p))
-        return F.struct(log_p.alias("log_p"), sums.alias("sums"))
-
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), first, add)["sums"]).otherwise(F.array(F.lit(1.0)))
+def _with_quantiles(rates: DataFrame) -> DataFrame:
+    """Add P(X <= k) for k = 0, 1, ... up to where what is left is too small to be drawn."""
+    last = (F.col("rate") + 12 * F.sqrt("rate") + 24).cast("int")
+    up_to_k = Window.partitionBy("source").orderBy("k")
+    log_factorial = F.sum(F.log(F.greatest("k", F.lit(1)).cast("double"))).over(up_to_k)
+    log_p = F.col("k") * F.log("rate") - F.col("rate") - log_factorial  # logarithms, as exp(-rate) may vanish
+    sums = (
+        rates.where("rate > 0")
+        .withColumn("k", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("log_p", log_p)
+        .withColumn("sum", F.sum(F.exp("log_p")).over(up_to_k))
+        .groupBy("source", "rate")
+        .agg(F.sort_array(F.collect_list(F.struct("k", "sum"))).alias("sums"))
+    )
+    never = rates.where("rate <= 0").select("source", "rate", F.array(F.lit(1.0)).alias("quantiles"))
+    return sums.select("source", "rate", F.col("sums.sum").alias("quantiles")).union(never)
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:

@@ -130,3 +130,13 @@ def test_pipeline_keeps_columns_of_any_name(spark, scratch):
     found = drop_toxic(spark, docs, scratch)
     assert found.columns == docs.columns
     assert [tuple(row) for row in found.collect()] == [(1, "A clean text.", "mine", 2)]
+
+
+def test_high_repetition_rates(spark):
+    """A small source of a large mix: the copies of its few rows have the rate's mean and spread."""
+    docs = spark.createDataFrame([(i, "s", f"text {i}") for i in range(20)], "doc_id long, source string, text string")
+    rates = repetition_rates(docs, weight=F.lit(1), total=20 * 50_000)
+    assert len(rates.first()["quantiles"]) > 50_000
+    copies = [r["count"] for r in mix_sources(docs, rates, 1).groupBy("doc_id").count().collect()]
+    assert len(copies) == 20 and abs(sum(copies) / 20 - 50_000) < 4 * (50_000 / 20) ** 0.5
+    assert 100 < max(copies) - min(copies) < 2_500
