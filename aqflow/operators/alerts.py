@@ -43,13 +43,13 @@ def drop_null_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def alert_dedupe(records: DataFrame) -> DataFrame:
-    """One alert per message id, from its record with the lowest offset.
+def alert_dedupe(records: DataFrame, *kept: str) -> DataFrame:
+    """One alert per message id, from its record with the lowest offset, with its columns `kept`.
 
     Only records holding one JSON object with a text `message_id` are considered.
     The selection aggregates per id with a map-side partial step, so an id repeated
     many times costs one row per partition in the shuffle.
     """
-    values = records.select("msg_offset", F.col("msg_value").alias("value"))
+    values = records.select("msg_offset", F.col("msg_value").alias("value"), *kept)
     considered = json_doc.with_text_member(values, "value", "message_id", "message_id")
-    return first_by_offset(considered, "message_id").select("msg_offset", "message_id", "value")
+    return first_by_offset(considered, "message_id").select("msg_offset", "message_id", "value", *kept)

@@ -17,6 +17,7 @@ from aqflow.functions.dates import normalize_date as normalize_date_expr
 from aqflow.operators import alerts as alert_ops
 from aqflow.operators import keys
 from aqflow.operators import readings as reading_ops
+from aqflow.operators.notifications import notifications
 from aqflow.plans.parallelism import spread
 from aqflow.plans.staging import stage
 from aqflow.schemas import ALERT, READING_FIELDS
@@ -130,6 +131,12 @@ def alert_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return alert_ops.alert_dedupe(read_table(spark, folder, "alert_messages"))
 
 
+def alert_notify_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One notification when a city's alerts begin, then at most one an hour while they go on."""
+    apply_json_settings(spark)
+    return notifications(read_table(spark, folder, "alert_messages"))
+
+
 # The readings table ----------------------------------------------------------------
 
 
