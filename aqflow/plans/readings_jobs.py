@@ -17,6 +17,7 @@ from aqflow.functions.dates import normalize_date as normalize_date_expr
 from aqflow.operators import alerts as alert_ops
 from aqflow.operators import keys
 from aqflow.operators import readings as reading_ops
+from aqflow.operators.index_estimate import estimate_index, measured_readings
 from aqflow.operators.notifications import notifications
 from aqflow.plans.parallelism import spread
 from aqflow.plans.staging import stage
@@ -137,6 +138,13 @@ def alert_notify_job(spark: SparkSession, folder: str) -> DataFrame:
     return notifications(read_table(spark, folder, "alert_messages"))
 
 
+def aqi_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The index that each reading's pollutants suggest, next to the one it was delivered with."""
+    apply_json_settings(spark)
+    measured = measured_readings(spread(read_table(spark, folder, "reading_messages")))
+    return estimate_index(stage(measured, f"{new_run_folder(spark, 'aqi-estimate')}/measured"))
+
+
 # The readings table ----------------------------------------------------------------
 
 
