@@ -13,7 +13,8 @@ from aqflow.llm.topk_search import quantized, top_inner_products
 
 
 def test_best_products_equal_all_scores(spark, monkeypatch):
-    monkeypatch.setattr(topk_search, "CANDIDATES", 60)  # several blocks
+    monkeypatch.setattr(topk_search, "SLICE", 60)  # ten vectors, so bands have several slices
+    monkeypatch.setattr(topk_search, "FIRST", 120)
     monkeypatch.setattr(topk_search, "QUERIES", 10)
     draw = random.Random(3)
     vectors = {i: [draw.randint(-40, 40) * (1 + i % 3) for _ in range(6)] for i in range(300)}
