@@ -139,12 +139,18 @@ def readings_quarantine(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*position(decoded), "reason", "msg_value")
 
 
-def parse_readings(decoded: DataFrame) -> DataFrame:
+def parse_readings(decoded: DataFrame, fail_on_error: bool = False) -> DataFrame:
     """Records that decode to a reading: their position and the fifteen parsed fields.
 
-    Nulls and over-long strings pass; they only keep a reading out of the table.
+    Nulls and over-long strings pass; they only keep a reading out of the table. With
+    `fail_on_error` the first other record that a task meets ends the job with an error
+    that names its position and reason.
     """
     decodable = F.col("reason").isNull() | ~F.col("reason").isin(*DECODE_REASONS)
+    if fail_on_error:
+        place = [F.concat(F.lit(f"{c} "), F.col(c).cast("string")) for c in position(decoded)]
+        error = F.concat_ws(", ", F.lit("a record is no reading"), *place, "reason")
+        decodable = F.when(decodable, True).otherwise(F.raise_error(error).cast("boolean"))
     return decoded.where(decodable).select(*position(decoded), *READING_FIELDS)
 
 

@@ -19,6 +19,7 @@ from aqflow.operators import keys
 from aqflow.operators import readings as reading_ops
 from aqflow.operators.index_estimate import estimate_index, measured_readings
 from aqflow.operators.notifications import notifications
+from aqflow.operators.plausibility import suspect_observations
 from aqflow.plans.parallelism import spread
 from aqflow.plans.staging import stage
 from aqflow.schemas import ALERT, READING_FIELDS
@@ -185,6 +186,11 @@ def readings_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return readings_table.read_readings_folder(spark, table)
 
 
+def suspect_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored observations that a sensor is unlikely to have made, with what is wrong with them."""
+    return suspect_observations(readings_backfill(spark, folder))
+
+
 def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     """Plain INSERT of the new readings into the readings table.
 

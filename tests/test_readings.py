@@ -185,3 +185,13 @@ def test_non_finite_rewriting_leaves_strings_alone(spark):
     got = readings.decode_readings(spark.createDataFrame(rows, TOPIC_RECORD)).orderBy("msg_offset").collect()
     assert [r.reason for r in got] == [None] * 10 + ["bad_type", "bad_date"]
     assert [r.city for r in got[:10]] == [c for c in cities for _ in (0, 1)]
+
+
+def test_parsing_can_fail_on_the_first_bad_record(spark):
+    apply_json_settings(spark)
+    layout = "msg_offset long, msg_value string"
+    good = readings.decode_readings(spark.createDataFrame([(1, _text()), (2, _text(city=None))], layout))
+    assert readings.parse_readings(good, fail_on_error=True).count() == 2
+    bad = readings.decode_readings(spark.createDataFrame([(1, _text()), (7, "{")], layout))
+    with pytest.raises(Exception, match="msg_offset 7, malformed_json"):
+        readings.parse_readings(bad, fail_on_error=True).collect()
