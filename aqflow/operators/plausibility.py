@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqflow.operators.summaries import POLLUTANTS, SLICE_MINUTES, minute_of
+from aqflow.settings import checkpoint_root
 
 PLACE = ("city", "lat", "lon")
 SPIKE_FACTOR = 5.0  # a spike is above this many times both its neighbours
@@ -33,6 +34,7 @@ def suspect_observations(readings: DataFrame, slice_minutes: int = SLICE_MINUTES
     * ``spike``: an amount far above the ones before and after it, both at most a day away;
     * ``stuck``: one of several observations in a row with all amounts the same.
     """
+    checkpoint_root(readings.sparkSession)
     observed = (
         readings.withColumn("minute", minute_of(F.col("date"), F.col("time")))
         .where("minute is not null")
@@ -40,7 +42,7 @@ def suspect_observations(readings: DataFrame, slice_minutes: int = SLICE_MINUTES
         .agg(F.count("*").alias("readings"), F.array(*[F.max(f).cast("double") for f in POLLUTANTS]).alias("amounts"))
         .withColumn("slice", F.floor(F.col("minute") / slice_minutes))
     )
-    compared = _with_run(_with_neighbours(observed))
+    compared = _compared(observed)
     runs = compared.groupBy(*PLACE, "run").agg((F.count("*") >= STUCK_OBSERVATIONS).alias("stuck")).where("stuck")
     problems = {
         "not_finite": F.exists("amounts", lambda a: ~_finite(a)),
@@ -57,34 +59,43 @@ def suspect_observations(readings: DataFrame, slice_minutes: int = SLICE_MINUTES
     )
 
 
-def _with_neighbours(observed: DataFrame) -> DataFrame:
-    """Adds `previous` and `next`: minute and amounts of a place's neighbouring observations."""
+def _compared(observed: DataFrame) -> DataFrame:
+    """Adds what each observation is compared with.
+
+    `previous` and `next` are minute and amounts of the place's neighbouring observations, and
+    `run` is the minute since which the place has reported the same amounts. All three are
+    found within slices first; what they miss there comes from one row per slice.
+    """
     own = F.struct("minute", "amounts")
     in_slice = Window.partitionBy(*PLACE, "slice").orderBy("minute")
-    by_slice = Window.partitionBy(*PLACE).orderBy("slice")
-    edges = observed.groupBy(*PLACE, "slice").agg(F.min(own).alias("first"), F.max(own).alias("last"))
-    edges = edges.select(*PLACE, "slice", F.lag("last").over(by_slice).alias("before"), F.lead("first").over(by_slice).alias("after"))
-    return (
+    changed = F.when(F.col("previous.amounts") != F.col("amounts"), F.col("minute"))
+    rows = (
         observed.withColumns({"previous": F.lag(own).over(in_slice), "next": F.lead(own).over(in_slice)})
-        .join(edges, [*PLACE, "slice"])
-        .withColumns({"previous": F.coalesce("previous", "before"), "next": F.coalesce("next", "after")})
-        .drop("before", "after")
+        .withColumn("changed", changed)
+        .withColumn("run", F.max("changed").over(in_slice))
+        .drop("changed")
+        .checkpoint()
+    )
+    by_slice = Window.partitionBy(*PLACE).orderBy("slice")
+    continued = F.col("before.amounts").eqNullSafe(F.col("first.amounts"))
+    earlier = F.max(F.greatest("starts", "run")).over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
+    slices = (
+        rows.groupBy(*PLACE, "slice")
+        .agg(F.min(own).alias("first"), F.max(own).alias("last"), F.max("run").alias("run"))
+        .withColumns({"before": F.lag("last").over(by_slice), "after": F.lead("first").over(by_slice)})
+        .withColumn("starts", F.when(~continued, F.col("first.minute")))
+        .select(*PLACE, "slice", "before", "after", F.coalesce("starts", earlier).alias("run_before"))
     )
-
-
-def _with_run(compared: DataFrame) -> DataFrame:
-    """Adds `run`: the minute since which a place has reported the same amounts."""
-    changed = F.when(~F.col("amounts").eqNullSafe(F.col("previous.amounts")), F.col("minute"))
-    compared = compared.withColumn("changed", changed)
-    earlier = Window.partitionBy(*PLACE).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = compared.groupBy(*PLACE, "slice").agg(F.max("changed").alias("changed"))
-    slices = slices.select(*PLACE, "slice", F.max("changed").over(earlier).alias("run_before"))
-    so_far = F.max("changed").over(Window.partitionBy(*PLACE, "slice").orderBy("minute"))
     return (
-        compared.withColumn("run", so_far)
-        .join(slices, [*PLACE, "slice"])
-        .withColumn("run", F.coalesce("run", "run_before"))
-        .drop("changed", "run_before")
+        rows.join(slices, [*PLACE, "slice"])
+        .withColumns(
+            {
+                "previous": F.coalesce("previous", "before"),
+                "next": F.coalesce("next", "after"),
+                "run": F.coalesce("run", "run_before"),
+            }
+        )
+        .drop("before", "after", "run_before")
     )
 
 
