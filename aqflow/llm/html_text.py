@@ -5,7 +5,9 @@ running text is hashed with all that it holds, Spark counts on how many differen
 the host each hash occurs, and elements that recur on many are deleted. What markup or
 naming already declares to be a menu, footer, advert, form, comment and so on is deleted
 wherever it stands. Nothing in an article is taken for template because it recurs, so
-passages, list items and table cells that articles share stay.
+passages, list items and table cells that articles share stay. On pages that mark no
+article, paragraphs, headings, list items and table cells go only with a recurring element
+that holds them: alone, they recur by chance on any large site.
 """
 
 from __future__ import annotations
@@ -54,6 +56,9 @@ _TEASERS = {"teaser", "teasers"}
 # Names with these words speak of an article that has comments, or of its subject.
 _STATES = set("allow category closed disabled enabled has no open tag with without".split())
 _CONTENT_NAMES = set("article body content entry main post story text".split())
+# Parts of running text, lists and tables: template only as part of something larger.
+_PARTS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre tbody td tfoot th thead tr".split())
+_CONTAINERS = _BLOCKS - _PARTS
 # An opening tag ends these open elements, up to one of those that hold them.
 _ENDS = {
     **{tag: ({"p"}, {"td", "th", "button", "object"}) for tag in _BLOCKS - {"caption", "option", "tbody", "td", "tfoot", "th", "thead", "tr"}},
@@ -168,7 +173,7 @@ class _Page(HTMLParser):
         """The elements that may belong to a template, with their hashes."""
         for element in self.elements:
             kept = element.holds_main or element.tag in ("html", "body") or element.article
-            if element.tag in _BLOCKS and not kept:
+            if element.tag in _CONTAINERS and not kept:
                 yield element, int.from_bytes(element.hash.digest(), "little", signed=True)
 
     def unwanted(self) -> set[_Element]:
