@@ -21,9 +21,12 @@ Which shingles are called frequent changes only the cost, never the result.
 
 Every signature that several sets hold names its least set as a pivot, and all sets that
 share a pivot meet in one cell, where their sets are rebuilt from the texts and compared
-exactly. Cells have a bounded number of shingles; larger groups are cut into blocks that
-meet two by two. A cell returns a spanning forest of its links, never all pairs, and
-connected components join the forests. Documents with equal sets are one set throughout.
+exactly. Cells have a bounded number of shingles. A larger group is cut into blocks, each
+with a copy of the pivot. Sets that links connect to the pivot within their block are then
+connected with each other too; only the others meet the rest of the group, block by block.
+A large group of near copies thus costs about one comparison of each text. A cell returns
+a spanning forest of its links, never all pairs, and connected components join the forests.
+Documents with equal sets are one set throughout.
 """
 
 from __future__ import annotations
@@ -38,6 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqflow.llm.components import connected_components
+from aqflow.llm.joins import counted
 from aqflow.llm.shingles import mix, shingle_sets
 from aqflow.settings import checkpoint_root
 
@@ -118,11 +122,23 @@ def _links(texts: DataFrame, sets: DataFrame) -> DataFrame:
     again = texts.select("text").mapInArrow(lambda b: _signatures(b, frequent.value, bits.value), layout)
     members = again.join(shared.hint("shuffle_hash"), "signature").select("pivot", "set").distinct()
     members = members.join(sets.select("set", "doc_id", "n_shingles"), "set").checkpoint()
-    placed = _place(members)
-    # Only the texts of members go on, one copy of each: the one with the least id.
-    found = texts.alias("t").join(placed.hint("shuffle_hash"), F.col("t.doc_id").eqNullSafe(F.col("member_id")))
-    edges = found.groupBy("cell", "i", "j").applyInArrow(_compare, "a binary, b binary")
-    return edges
+    sizes = members.groupBy("pivot").agg(F.sum("n_shingles").alias("size"))
+    members = members.select("pivot", F.col("set").alias("member"), F.col("doc_id").alias("member_id"), "n_shingles")
+    members = members.join(sizes, "pivot")
+    links = _compared(texts, _place(members).hint("shuffle_hash")).checkpoint()
+    apart = links.where("apart is not null").select(F.col("cell").alias("pivot"), F.col("apart").alias("member"))
+    if not apart.isEmpty():
+        links = links.union(_compared(texts, counted(_place_apart(members, apart))))
+    return links.where("b is not null").select("a", "b")
+
+
+def _compared(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """What `_compare` finds in every cell of `placed`.
+
+    Only the texts of members go on, one copy of each: the one with the least id.
+    """
+    found = texts.alias("t").join(placed, F.col("t.doc_id").eqNullSafe(F.col("member_id")))
+    return found.groupBy("cell", "i", "j").applyInArrow(_compare, "a binary, b binary, cell long, apart long")
 
 
 def _frequent_shingles(texts: DataFrame) -> np.ndarray:
@@ -208,27 +224,51 @@ def _in_filter(signatures: np.ndarray, bits: np.ndarray) -> np.ndarray:
 def _place(members: DataFrame) -> DataFrame:
     """Assign members to cells: small groups share one, large ones are cut into blocks.
 
-    Blocks i and j of a large group meet in the cell (pivot, i, j).
+    Block i of a large group is the cell (pivot, i, -1), and the pivot is in all of them.
     """
-    groups = members.groupBy("pivot").agg(F.sum("n_shingles").alias("size"))
-    cells = (groups.agg(F.sum("size")).first()[0] or 0) // CELL_SHINGLES + 1
-    keyed = members.withColumnsRenamed({"doc_id": "member_id", "set": "member"}).join(groups, "pivot")
-    small = keyed.where(F.col("size") <= CELL_SHINGLES).select(
+    cells = (members.agg(F.sum("n_shingles")).first()[0] or 0) // CELL_SHINGLES + 1
+    small = members.where(F.col("size") <= CELL_SHINGLES).select(
         "member_id", "member", F.pmod(F.xxhash64("pivot"), F.lit(cells)).alias("cell"), F.lit(-1).alias("i"), F.lit(-1).alias("j")
     )
-    blocks = F.ceil(2 * F.col("size") / CELL_SHINGLES).cast("int")
-    large = (
-        keyed.where(F.col("size") > CELL_SHINGLES)
-        .withColumn("block", F.pmod(F.xxhash64("member"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .where("block != other")
-        .select("member_id", "member", F.col("pivot").alias("cell"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    blocks = _blocks("size", CELL_SHINGLES)
+    own = F.when(F.col("member") == F.col("pivot"), _all(blocks)).otherwise(F.array(_block(blocks)))
+    large = members.where(F.col("size") > CELL_SHINGLES).select(
+        "member_id", "member", F.col("pivot").alias("cell"), F.explode(own).alias("i"), F.lit(-1).alias("j")
     )
     return small.distinct().union(large)
 
 
+def _place_apart(members: DataFrame, apart: DataFrame) -> DataFrame:
+    """Cells in which the members `apart` (pivot, member) meet all members of their group.
+
+    Block i of those apart and block j of the whole group meet in the cell (pivot, i, j).
+    """
+    apart = members.join(apart, ["pivot", "member"], "left_semi")
+    sizes = apart.groupBy("pivot").agg(F.sum("n_shingles").alias("apart_size"))
+    rows, columns = _blocks("apart_size", CELL_SHINGLES // 2), _blocks("size", CELL_SHINGLES // 2)
+    place = ["member_id", "member", F.col("pivot").alias("cell")]
+    group = members.join(sizes, "pivot").withColumn("i", F.explode(_all(rows))).select(*place, "i", _block(columns).alias("j"))
+    apart = apart.join(sizes, "pivot").withColumn("j", F.explode(_all(columns))).select(*place, _block(rows).alias("i"), "j")
+    return group.union(apart).distinct()
+
+
+def _blocks(size: str, most: int) -> Column:
+    return F.ceil(F.col(size) / most).cast("int")
+
+
+def _all(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("member"), blocks).cast("int")
+
+
 def _compare(table: pa.Table) -> pa.Table:
-    """The links among the texts of one cell, as a spanning forest."""
+    """The links (a, b) among the texts of one cell, as a spanning forest.
+
+    For a block of a large group, more rows name the members that stay apart from its pivot.
+    """
     sets = {}
     for batch in table.select(["text", "member"]).to_batches():
         for own, member in zip(shingle_sets(batch["text"]), batch["member"].to_pylist()):
@@ -236,19 +276,35 @@ def _compare(table: pa.Table) -> pa.Table:
             if int.from_bytes(key[:8], "little", signed=True) == member:  # an id may repeat with another text
                 sets[key] = own
     keys = list(sets)
-    links = [(keys[x], keys[y]) for x, y in _forest([sets[key] for key in keys])]
-    return pa.table({c: pa.array([link[k] for link in links], pa.binary()) for k, c in enumerate("ab")})
+    links, component = _forest([sets[key] for key in keys])
+    cell, i, j = (table[name][0].as_py() for name in ("cell", "i", "j"))
+    apart = []
+    if i >= 0 and j < 0:
+        short = [int.from_bytes(key[:8], "little", signed=True) for key in keys]
+        reached = {component[x] for x, member in enumerate(short) if member == cell}
+        apart = [member for x, member in enumerate(short) if component[x] not in reached]
+    none = [None] * len(apart)
+    return pa.table(
+        {
+            "a": pa.array([keys[x] for x, _ in links] + none, pa.binary()),
+            "b": pa.array([keys[y] for _, y in links] + none, pa.binary()),
+            "cell": pa.array([cell] * (len(links) + len(apart)), pa.int64()),
+            "apart": pa.array([None] * len(links) + apart, pa.int64()),
+        }
+    )
 
 
-def _forest(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def _forest(sets: list[np.ndarray]) -> tuple[list[tuple[int, int]], list[int]]:
     """Pairs of similar sets that connect all sets which similar pairs connect.
 
+    Also returns a number for every set, equal for those that are connected.
+
     Overlaps are counted through an inverted list. Once a set has joined the component of
     the set with the most company it needs no row of its own: any link to a set outside is
     found from there. A large group of near copies thus costs little more than a few rows.
     """
     if len(sets) < 2:
-        return []
+        return [], list(range(len(sets)))
     size = np.array([len(s) for s in sets])
     _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sets)), size)
@@ -275,4 +331,4 @@ def _forest(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             if parent[y] != parent[x]:
                 links.append((x, y))
                 parent[parent == parent[y]] = parent[x]
-    return links
+    return links, parent.tolist()
