@@ -72,7 +72,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
         .groupBy("set_key", "set", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    component = connected_components(_links(texts, sets)).withColumnRenamed("node", "set_key")
+    component = connected_components(_links(texts, _groups(texts, sets))).withColumnRenamed("node", "set_key")
     named = sets.join(component, "set_key", "left").select(
         "set_key", "doc_id", F.coalesce("component", "set_key").alias("component")
     )
@@ -105,8 +105,8 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _links(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b): links between set keys that connect all sets which links connect."""
+def _groups(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """pivot, set, doc_id and n_shingles: the sets that share a signature with others."""
     spark = texts.sparkSession
     frequent = spark.sparkContext.broadcast(_frequent_shingles(texts))
     layout = "signature long, set long"
@@ -121,7 +121,11 @@ def _links(texts: DataFrame, sets: DataFrame) -> DataFrame:
     bits = spark.sparkContext.broadcast(_bit_filter(shared))
     again = texts.select("text").mapInArrow(lambda b: _signatures(b, frequent.value, bits.value), layout)
     members = again.join(shared.hint("shuffle_hash"), "signature").select("pivot", "set").distinct()
-    members = members.join(sets.select("set", "doc_id", "n_shingles"), "set").checkpoint()
+    return members.join(sets.select("set", "doc_id", "n_shingles"), "set").checkpoint()
+
+
+def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """(a, b): links between set keys that connect all sets which links connect."""
     sizes = members.groupBy("pivot").agg(F.sum("n_shingles").alias("size"))
     members = members.select("pivot", F.col("set").alias("member"), F.col("doc_id").alias("member_id"), "n_shingles")
     members = members.join(sizes, "pivot")
