@@ -46,3 +46,8 @@ def folder(spark, tmp_path_factory):
 
 def test_the_monitor_shows_every_message(spark, folder):
     assert sorted(r.value for r in stream_jobs.alert_monitor_job(spark, folder).collect()) == [f"alert {i}" for i in range(5)]
+
+
+def test_a_restarted_monitor_shows_every_message(spark, folder):
+    shown = stream_jobs.alert_monitor_restart(spark, folder).collect()
+    assert sorted(map(tuple, shown)) == [(i, f"alert {i}") for i in range(5)]
