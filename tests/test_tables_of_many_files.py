@@ -51,3 +51,8 @@ def test_the_monitor_shows_every_message(spark, folder):
 def test_a_restarted_monitor_shows_every_message(spark, folder):
     shown = stream_jobs.alert_monitor_restart(spark, folder).collect()
     assert sorted(map(tuple, shown)) == [(i, f"alert {i}") for i in range(5)]
+
+
+def test_every_alert_is_sent_as_a_message(spark, folder):
+    sent = {json.loads(r.value)["message_id"] for r in stream_jobs.alerts_sink(spark, folder).collect()}
+    assert sent == set("def")
