@@ -56,3 +56,7 @@ def test_a_restarted_monitor_shows_every_message(spark, folder):
 def test_every_alert_is_sent_as_a_message(spark, folder):
     sent = {json.loads(r.value)["message_id"] for r in stream_jobs.alerts_sink(spark, folder).collect()}
     assert sent == set("def")
+
+
+def test_every_answer_becomes_a_reading(spark, folder):
+    assert sorted(r.aqi for r in ingest_jobs.ingest_job(spark, folder).collect()) == [1, 2, 3, 4, 5, 6]
