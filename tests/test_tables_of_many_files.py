@@ -60,3 +60,7 @@ def test_every_alert_is_sent_as_a_message(spark, folder):
 
 def test_every_answer_becomes_a_reading(spark, folder):
     assert sorted(r.aqi for r in ingest_jobs.ingest_job(spark, folder).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_restarted_ingest_loses_no_answer(spark, folder):
+    assert sorted(r.aqi for r in ingest_jobs.ingest_restart(spark, folder).collect()) == [1, 2, 3, 4, 5, 6]
