@@ -64,3 +64,7 @@ def test_every_answer_becomes_a_reading(spark, folder):
 
 def test_a_restarted_ingest_loses_no_answer(spark, folder):
     assert sorted(r.aqi for r in ingest_jobs.ingest_restart(spark, folder).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_high_answers_raise_alerts(spark, folder):
+    assert sorted(r.aqi for r in ingest_jobs.ingest_to_alerts(spark, folder).collect()) == [4, 5, 6]
