@@ -68,3 +68,7 @@ def test_a_restarted_ingest_loses_no_answer(spark, folder):
 
 def test_high_answers_raise_alerts(spark, folder):
     assert sorted(r.aqi for r in ingest_jobs.ingest_to_alerts(spark, folder).collect()) == [4, 5, 6]
+
+
+def test_answers_reach_the_readings_table(spark, folder):
+    assert sorted(r.aqi for r in ingest_jobs.ingest_to_table(spark, folder).collect()) == [1, 2, 3, 4, 5, 6]
