@@ -72,3 +72,7 @@ def test_high_answers_raise_alerts(spark, folder):
 
 def test_answers_reach_the_readings_table(spark, folder):
     assert sorted(r.aqi for r in ingest_jobs.ingest_to_table(spark, folder).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_every_high_reading_is_published(spark, folder):
+    assert sorted(r.message_id for r in stream_jobs.published_alerts(spark, folder).collect()) == list("def")
