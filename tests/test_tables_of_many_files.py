@@ -76,3 +76,8 @@ def test_answers_reach_the_readings_table(spark, folder):
 
 def test_every_high_reading_is_published(spark, folder):
     assert sorted(r.message_id for r in stream_jobs.published_alerts(spark, folder).collect()) == list("def")
+
+
+def test_every_answer_is_sent_as_a_message(spark, folder):
+    sent = [json.loads(r.value)["aqi"] for r in ingest_jobs.readings_sink(spark, folder).collect()]
+    assert sorted(sent) == [1, 2, 3, 4, 5, 6]
