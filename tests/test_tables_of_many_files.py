@@ -81,3 +81,8 @@ def test_every_high_reading_is_published(spark, folder):
 def test_every_answer_is_sent_as_a_message(spark, folder):
     sent = [json.loads(r.value)["aqi"] for r in ingest_jobs.readings_sink(spark, folder).collect()]
     assert sorted(sent) == [1, 2, 3, 4, 5, 6]
+
+
+def test_every_record_is_routed(spark, folder):
+    routes = sorted(map(tuple, stream_jobs.stream_fanout(spark, folder).collect()))
+    assert routes == [(i, None, True, i > 2) for i in range(6)]
