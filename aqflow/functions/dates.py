@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A 4-digit year, a month and a day of one or two digits, joined by hyphens.
-_DATE_SHAPE = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 _SECONDS_PER_DAY = 86400
 
@@ -24,12 +24,8 @@ def normalize_date(raw: Column) -> Column:
     from year 1 on; 2026-3-5 becomes 2026-03-05, 2026-02-29 and 2026-03-05 10:00
     give null.
     """
-    year = F.regexp_extract(raw, _DATE_SHAPE, 1)
-    month = F.lpad(F.regexp_extract(raw, _DATE_SHAPE, 2), 2, "0")
-    day = F.lpad(F.regexp_extract(raw, _DATE_SHAPE, 3), 2, "0")
-    padded = F.concat_ws("-", year, month, day)
-    real = F.try_to_date(padded, "yyyy-MM-dd").isNotNull() & (year != "0000")
-    return F.when(raw.rlike(_DATE_SHAPE) & real, padded)
+    real = raw.rlike(_DATE_SHAPE) & ~raw.startswith("0000")
+    return F.when(real, raw.try_cast("date").cast("string"))
 
 
 def minute_stamp(ts: Column) -> tuple[Column, Column]:

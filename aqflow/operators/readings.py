@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aqflow.functions import json_doc
 from aqflow.functions.dates import normalize_date
@@ -34,6 +35,7 @@ from aqflow.schemas import (
     INTEGER_FIELDS,
     MAX_TEXT_LENGTH,
     NUMBER_FIELDS,
+    PARSED_READING,
     READING_FIELDS,
     STRING_FIELDS,
     WIRE_KEY_OF,
@@ -63,75 +65,99 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def decode_readings(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Add `reason` and the fifteen parsed reading fields to each topic record.
+# A reading's members under their wire keys.
+_WIRE_READING = T.StructType([T.StructField(WIRE_KEY_OF.get(f.name, f.name), f.dataType) for f in PARSED_READING])
 
-    Input columns are kept. Field values are those of the JSON text: strings
-    unescaped and otherwise unchanged, numbers as 64-bit floats (NaN and infinities
-    kept), aqi as an integer, date zero-padded and time copied unchecked. They are
-    only meaningful when `reason` is null, ``null_value`` or ``too_long``.
 
-    The message is parsed once. The decoded columns come out of a one-row
-    generator: Catalyst pushes filters through projections by substituting their
-    expressions, which here would re-parse the message once per use, but it
-    never pushes a filter on generator output below the generator.
+def _with_faultless(records: DataFrame, value_col: str) -> DataFrame:
+    """Add `_good`: the decoded message if a single typed pass shows that it breaks no rule.
+
+    Null for all others, whose first broken rule, if any, takes a closer look.
     """
-    parsed = json_doc.with_json_object(records, value_col, "_doc")
-    fields = parsed.select("*", json_doc.members(F.col("_doc"), WIRE_KEYS).alias("_fields"))
-    members = fields.select(
-        "*",
-        *[F.col("_fields").getField(WIRE_KEY_OF.get(f, f)).alias(f"_m_{f}") for f in READING_FIELDS],
-    )
-    schemas = members.select(
-        "*", *[F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_t_{f}") for f in READING_FIELDS]
-    )
-    typed = schemas.select(
-        "*",
-        *[
-            json_doc.kind_of(F.col(f"_t_{f}"), F.col(f"_m_{f}")).alias(f"_k_{f}")
-            for f in READING_FIELDS
-        ],
-    )
+    read = records.select("*", json_doc.flat_object(F.col(value_col), _WIRE_READING).alias("_read"))
+    values = {f: F.col("_read").getField(WIRE_KEY_OF.get(f, f)) for f in READING_FIELDS}
+    dated = read.select("*", normalize_date(values["date"]).alias("_date"))
+    values["date"] = F.col("_date")
+    good = F.col("_read").isNotNull() & F.col("_read").getField("_broken").isNull()
+    for f in READING_FIELDS:
+        good = good & values[f].isNotNull()
+    for f in STRING_FIELDS:
+        good = good & (F.char_length(values[f]) <= MAX_TEXT_LENGTH)
+    reading = F.struct(F.lit(None).cast("string").alias("reason"), *[values[f].alias(f) for f in READING_FIELDS])
+    return dated.select(*records.columns, F.when(good, reading).alias("_good"))
 
-    def k(f: str) -> Column:
-        return F.col(f"_k_{f}")
 
-    def value(f: str) -> Column:
-        return F.when(k(f).isin(*_EXPECTED_KINDS[f]), _value_of(f, F.col(f"_m_{f}"), k(f)))
+def _examined(doc: Column) -> Column:
+    """The reason and the fields of a parsed message (see `json_object`), taken apart value by value."""
 
-    with_values = typed.select(
-        "*", *[value(f).alias(f"_v_{f}") for f in READING_FIELDS if f != "date"],
-        normalize_date(value("date")).alias("_v_date"),
-    )
+    def each(of) -> Column:
+        return F.struct(*[of(f).alias(f) for f in READING_FIELDS])
+
+    def typed(members: Column) -> Column:
+        def member(f: str) -> Column:
+            return members.getField(WIRE_KEY_OF.get(f, f))
+
+        def valued(kinds: Column) -> Column:
+            def value(f: str) -> Column:
+                kind = kinds.getField(f)
+                found = F.when(kind.isin(*_EXPECTED_KINDS[f]), _value_of(f, member(f), kind))
+                return json_doc.bound(found, normalize_date) if f == "date" else found
 
-    def v(f: str) -> Column:
-        return F.col(f"_v_{f}")
+            return json_doc.bound(each(value), lambda values: _judged(doc, kinds, values))
 
+        schemas = each(lambda f: F.schema_of_variant(member(f)))
+        kinds = json_doc.bound(schemas, lambda held: each(lambda f: json_doc.kind_of(held.getField(f), member(f))))
+        return json_doc.bound(kinds, valued)
+
+    return json_doc.bound(json_doc.members(doc, WIRE_KEYS), typed)
+
+
+def _judged(doc: Column, kinds: Column, values: Column) -> Column:
+    """The first rule that a message breaks, and its values."""
     missing = F.lit(False)
     bad_type = F.lit(False)
     any_null = F.lit(False)
     for f in READING_FIELDS:
-        missing = missing | (k(f) == "absent")
-        bad_type = bad_type | ~k(f).isin("absent", "null", *_EXPECTED_KINDS[f])
+        kind = kinds.getField(f)
+        missing = missing | (kind == "absent")
+        bad_type = bad_type | ~kind.isin("absent", "null", *_EXPECTED_KINDS[f])
         if f in INTEGER_FIELDS:
-            bad_type = bad_type | ((k(f) == "integer") & v(f).isNull())
-        any_null = any_null | (k(f) == "null")
+            bad_type = bad_type | ((kind == "integer") & values.getField(f).isNull())
+        any_null = any_null | (kind == "null")
     too_long = F.lit(False)
     for f in STRING_FIELDS:
-        too_long = too_long | (F.char_length(v(f)) > MAX_TEXT_LENGTH)
+        too_long = too_long | (F.char_length(values.getField(f)) > MAX_TEXT_LENGTH)
 
     reason = _first_reason(
         [
-            ("malformed_json", F.col("_doc").isNull()),
+            ("malformed_json", doc.isNull()),
             ("missing_key", missing),
             ("bad_type", bad_type),
-            ("bad_date", v("date").isNull()),
+            ("bad_date", values.getField("date").isNull()),
             ("null_value", any_null),
             ("too_long", too_long),
         ]
     )
-    decoded = F.struct(reason.alias("reason"), *[v(f).alias(f) for f in READING_FIELDS])
-    return with_values.select(*records.columns, F.inline_outer(F.array(decoded)))
+    return F.struct(reason.alias("reason"), *[values.getField(f).alias(f) for f in READING_FIELDS])
+
+
+def decode_readings(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """Add `reason` and the fifteen parsed reading fields to each topic record.
+
+    Input columns are kept. Field values are those of the JSON text: strings
+    unescaped and otherwise unchanged, numbers as 64-bit floats (NaN and infinities
+    kept), aqi as an integer, date zero-padded and time copied unchecked. They are
+    only meaningful when `reason` is null, ``null_value`` or ``too_long``.
+
+    Most messages break no rule and are read in one typed pass; only the others are taken
+    apart value by value. The decoded columns come out of a one-row
+    generator: Catalyst pushes filters through projections by substituting their
+    expressions, which here would re-parse the message once per use, but it
+    never pushes a filter on generator output below the generator.
+    """
+    read = _with_faultless(records, value_col)
+    decoded = F.coalesce("_good", json_doc.bound(json_doc.json_object(F.col(value_col)), _examined))
+    return read.select(*records.columns, F.inline_outer(F.array(decoded)))
 
 
 def readings_quarantine(decoded: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from aqflow.functions import json_doc
 from aqflow.operators import alerts, readings
-from aqflow.schemas import TOPIC_RECORD
+from aqflow.schemas import PARSED_READING, TOPIC_RECORD
 from aqflow.settings import apply_json_settings
 
 # An invented reading; every case below changes one thing in it.
@@ -195,3 +196,35 @@ def test_parsing_can_fail_on_the_first_bad_record(spark):
     bad = readings.decode_readings(spark.createDataFrame([(1, _text()), (7, "{")], layout))
     with pytest.raises(Exception, match="msg_offset 7, malformed_json"):
         readings.parse_readings(bad, fail_on_error=True).collect()
+
+
+def test_faultless_messages_need_one_typed_pass(spark, data_dir):
+    """Few messages of a topic are left to be taken apart value by value."""
+    apply_json_settings(spark)
+    records = spark.read.parquet(str(data_dir / "sf0.01" / "reading_messages.parquet"))
+    decoded = readings.decode_readings(records)
+    assert "from_json" in decoded._jdf.queryExecution().optimizedPlan().toString()
+    storable = decoded.where("reason is null")
+    read = storable.select(json_doc.flat_object(F.col("msg_value"), PARSED_READING).alias("read"))
+    assert read.where("read is null or read._broken is not null").count() < storable.count() / 50
+
+
+def test_typed_pass_accepts_nothing_that_the_rules_refuse(spark):
+    """Made-up messages that a looser JSON reader takes for readings, and odd but right ones."""
+    apply_json_settings(spark)
+
+    def ending(more: str) -> str:
+        return _BASE_TEXT[:-1] + more
+
+    texts = [
+        ending(', "city": 5}'), ending(', "c\\u0069ty": 5}'), ending(', "city": NaN}'), ending(', "aqi": "x"}'), ending(', "aqi": null}'),
+        ending(', "ozone": "NaN"}'), ending(', "ozone": ""}'), ending(', "city": {"a": 1}}'), ending(', "note": {"a": [1, "}"]}}'),
+        ending(', "note": "} {"}'), ending(', "note": 01}'), ending(",}"), ending("}\x0b"), ending("}}"), ending(', "note": "a\tb"}'),
+        ending(', "city": "a \\"b\\", \\\\"}'), ending(', "ozone": 1e3}'), ending(', "ozone": 12345678901234567890123}'), ending(', "date": "2024-2-9"}'),
+    ]
+    rows = readings.decode_readings(spark.createDataFrame(list(enumerate(texts)), "msg_offset long, msg_value string")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        reason, values = brute.decode(row.msg_value)
+        assert row.reason == reason, row.msg_value
+        assert all(brute.same(row[field], expected) for field, expected in (values or {}).items()), row.msg_value
