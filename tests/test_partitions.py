@@ -6,8 +6,10 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
+from aqflow.functions import json_doc
 from aqflow.plans import stream_jobs
 from aqflow.schemas import STORED_READING, WIRE_KEYS
 from aqflow.settings import apply_json_settings
@@ -94,3 +96,22 @@ def test_an_empty_topic_can_be_spread(spark, scratch):
     apply_json_settings(spark)
     write_partitioned(spark.createDataFrame([], "msg_offset long, published_at timestamp, msg_value string"), f"{scratch}/topic", 8)
     assert spark.read.parquet(f"{scratch}/topic/records").count() == 0
+
+
+def test_each_message_is_parsed_once(spark, scratch, monkeypatch):
+    """Dealing out the records takes a pass of its own, which must not read the ids as well."""
+    apply_json_settings(spark)
+    parsed, read_id = spark.sparkContext.accumulator(0), json_doc.with_text_member
+
+    @F.udf("string")
+    def counted(text):
+        parsed.add(1)
+        return text
+
+    def counting(df, text_col, *names):
+        return read_id(df.withColumn(text_col, counted.asNondeterministic()(text_col)), text_col, *names)
+
+    monkeypatch.setattr(json_doc, "with_text_member", counting)
+    rows = spark.range(200).selectExpr("id AS msg_offset", "timestamp'2026-03-01' AS published_at", """'{"message_id": "' || id || '"}' AS msg_value""")
+    write_partitioned(rows, f"{scratch}/topic", 8)
+    assert parsed.value == 200
